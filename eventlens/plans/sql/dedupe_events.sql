@@ -1,0 +1,2 @@
+SELECT id, CAST(count(*) AS BIGINT) AS copies, min(type) AS type, min(repo) AS repo, min(created_at) AS created_at
+FROM repo_events GROUP BY id
