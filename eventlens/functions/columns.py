@@ -59,7 +59,7 @@ def year_of(text: str | Column) -> Column:
     Only an optional sign and digits count; ``1970s``, ``c. 1962``,
     ``1962?``, ``unknown``, ``1962.0`` and null give null.
     """
-    t = F.regexp_extract(_col(text), r"^\s*([+-]?[0-9]+)\s*$", 1)
+    t = F.regexp_extract(_col(text), r"^\s*([+-]?[0-9]+)\s*\z", 1)
     return F.when(t != "", t.try_cast("int"))
 
 
