@@ -26,6 +26,7 @@ def start_event_type_counts(
     checkpoint: str,
     trigger: dict | None = None,
     files_per_batch: int | None = 1,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Running count of events per type (null included), kept in
     checkpointed state; each batch writes the types it changed."""
@@ -34,7 +35,7 @@ def start_event_type_counts(
         .groupBy("type")
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    return start_update_stream(counts, output, checkpoint, trigger)
+    return start_update_stream(counts, output, checkpoint, trigger, partitions)
 
 
 def read_event_type_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -30,6 +30,7 @@ per-batch write proportional to the batch, not to the whole state.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,30 @@ from eventlens.functions import log_fields, minute_of
 from eventlens.sources.files import stream_line_files
 
 TAG_COUNT_SCHEMA = "file STRING, tag INT, batch_count BIGINT, total_count BIGINT"
-TAG_TOTAL_STATE = "total LONG"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+TAG_TOTALS_STATE = "tags ARRAY<INT>, totals ARRAY<BIGINT>"
+TAG_BUCKETS = 64
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a stream with ``partitions`` state partitions.
+
+    A streaming query copies the session's settings when it starts and keeps
+    its state partition count in its checkpoint for good, so the setting is
+    applied only around ``start()`` and restored afterwards. Size it to the
+    expected batch volume: a handful for small deliveries, thousands on a
+    large cluster. ``None`` keeps the session's value.
+    """
+    if partitions is None:
+        yield
+        return
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
 
 
 def parsed_log_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -51,51 +75,61 @@ def parsed_log_stream(spark: SparkSession, source: str, files_per_batch: int | N
     return lines.withColumns(log_fields("line"))
 
 
-def _file_count_updater():
-    """The state update for one tag, built as a nested function so it is
-    shipped to Python workers by value and needs only pandas there."""
+def _bucket_updater():
+    """The state update for one bucket of tags, built as a nested function so
+    it is shipped to Python workers by value and needs only pandas there."""
 
-    def add_file_counts(key, batches, state):
-        # count the tag's lines per file in this batch and advance the tag's
-        # running total; files in one batch go in order of arrival, then name
-        total = state.get[0] if state.exists else 0
-        parts = [b[["file", "arrived_at"]] for b in batches]
+    def update_bucket(key, batches, state):
+        # rows of this batch for the bucket's tags: count per (file, tag),
+        # order files by arrival then name, and advance each tag's total
+        parts = [b for b in batches if len(b)]
         if not parts:
             return
-        rows = pd.concat(parts, ignore_index=True)
-        per_file = (
-            rows.groupby("file", sort=False)
-            .agg(batch_count=("file", "size"), arrived_at=("arrived_at", "min"))
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        per = (
+            rows.groupby(["tag", "file"], sort=False)
+            .agg(batch_count=("tag", "size"), arrived_at=("arrived_at", "min"))
             .reset_index()
-            .sort_values(["arrived_at", "file"])
+            .sort_values(["arrived_at", "file"], kind="stable")
         )
-        counts = per_file["batch_count"].astype("int64")
-        totals = total + counts.cumsum()
-        state.update((int(totals.iloc[-1]),))
-        yield pd.DataFrame(
-            {
-                "file": per_file["file"].astype(str),
-                "tag": int(key[0]),
-                "batch_count": counts.values,
-                "total_count": totals.values.astype("int64"),
-            }
-        )
-
-    return add_file_counts
-
-
-def tag_counts_with_totals_stream(parsed: DataFrame) -> DataFrame:
+        if state.exists:
+            known_tags, known_totals = state.get
+            known = pd.Series(list(known_totals), index=list(known_tags), dtype="int64")
+        else:
+            known = pd.Series([], dtype="int64")
+        before = per["tag"].map(known).fillna(0).astype("int64")
+        per["total_count"] = before + per.groupby("tag")["batch_count"].cumsum().astype("int64")
+        latest = per.groupby("tag")["total_count"].max()
+        merged = latest.combine_first(known).astype("int64")
+        state.update(([int(t) for t in merged.index], [int(n) for n in merged.values]))
+        yield per[["file", "tag", "batch_count", "total_count"]]
+
+    return update_bucket
+
+
+def tag_counts_with_totals_stream(parsed: DataFrame, buckets: int = TAG_BUCKETS) -> DataFrame:
     """Streaming rows ``file, tag, batch_count, total_count`` for the tags of
-    each batch, with running totals kept in the state store (one long per
-    tag)."""
+    each batch, with running totals kept in the state store.
+
+    State is keyed by a hash bucket of the tag and holds that bucket's
+    tags with their totals, so each batch makes one vectorised call per
+    bucket touched rather than one per tag. ``buckets`` bounds the
+    parallelism of the state update; it is fixed by the first run of a
+    checkpoint.
+    """
     return (
         parsed.filter("good")
-        .select("tag", "file", "arrived_at")
-        .groupBy("tag")
+        .select(
+            F.pmod(F.xxhash64("tag"), F.lit(buckets)).alias("bucket"),
+            "tag",
+            "file",
+            "arrived_at",
+        )
+        .groupBy("bucket")
         .applyInPandasWithState(
-            _file_count_updater(),
+            _bucket_updater(),
             outputStructType=TAG_COUNT_SCHEMA,
-            stateStructType=TAG_TOTAL_STATE,
+            stateStructType=TAG_TOTALS_STATE,
             outputMode="update",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
@@ -111,12 +145,13 @@ def tag_count_lines(counts: DataFrame) -> DataFrame:
 
 def _write_tag_counts(output: str, text_files: int):
     def write(batch: DataFrame, batch_id: int) -> None:
+        # one pass fills the cache; both writes then read the cached rows
         batch = batch.persist()
         try:
-            if batch.isEmpty():
+            if batch.count() == 0:
                 return
             batch.write.mode("overwrite").parquet(os.path.join(output, "counts", f"batch={batch_id}"))
-            tag_count_lines(batch).repartition(text_files).write.mode("overwrite").text(
+            tag_count_lines(batch).coalesce(text_files).write.mode("overwrite").text(
                 os.path.join(output, "text", f"batch-{batch_id}")
             )
         finally:
@@ -132,18 +167,21 @@ def start_tag_count_stream(
     checkpoint: str,
     trigger: dict | None = None,
     text_files: int = 1,
+    partitions: int | None = None,
+    buckets: int = TAG_BUCKETS,
 ) -> StreamingQuery:
     """Start the per-file tag count job. ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (``{"processingTime": "5 seconds"}`` by
     default; ``{"availableNow": True}`` drains the folder and stops)."""
-    counts = tag_counts_with_totals_stream(parsed_log_stream(spark, source))
-    return (
+    counts = tag_counts_with_totals_stream(parsed_log_stream(spark, source), buckets)
+    writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(_write_tag_counts(output, text_files))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
-        .start()
     )
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def read_tag_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -180,15 +218,22 @@ def write_updates(output: str):
 
 
 def start_update_stream(
-    aggregated: DataFrame, output: str, checkpoint: str, trigger: dict | None
+    aggregated: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    return (
+    """Run an aggregating stream in update mode, writing each batch's changed
+    groups under ``batch=<id>``."""
+    writer = (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(write_updates(output))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
-        .start()
     )
+    with state_partitions(aggregated.sparkSession, partitions):
+        return writer.start()
 
 
 def latest_per_key(spark: SparkSession, output: str, keys: list[str], values: list[str]) -> DataFrame:
@@ -204,7 +249,12 @@ def latest_per_key(spark: SparkSession, output: str, keys: list[str], values: li
 
 
 def start_running_tag_counts(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Running total of good lines per tag since the stream started."""
     totals = (
@@ -213,7 +263,7 @@ def start_running_tag_counts(
         .groupBy("tag")
         .agg(F.count(F.lit(1)).alias("total_count"))
     )
-    return start_update_stream(totals, output, checkpoint, trigger)
+    return start_update_stream(totals, output, checkpoint, trigger, partitions)
 
 
 def read_running_tag_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -221,17 +271,24 @@ def read_running_tag_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_tag_minute_counts(
-    spark: SparkSession, source: str, output: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    partitions: int | None = None,
+    files_per_batch: int | None = 1,
 ) -> StreamingQuery:
     """Good lines per tag and minute of the line's own time; late lines
-    update their minute whenever they arrive."""
+    update their minute whenever they arrive. ``files_per_batch=None`` lets
+    one batch take every file waiting."""
     counts = (
-        parsed_log_stream(spark, source)
+        parsed_log_stream(spark, source, files_per_batch)
         .filter("good")
         .groupBy(minute_of("time").alias("minute"), "tag")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    return start_update_stream(counts, output, checkpoint, trigger)
+    return start_update_stream(counts, output, checkpoint, trigger, partitions)
 
 
 def read_tag_minute_counts(spark: SparkSession, output: str) -> DataFrame:
