@@ -7,27 +7,16 @@ object's text as written", this helper walks the top level of the line with
 the standard library's decoder and slices the member's source span.
 
 It is a vectorised (Arrow) UDF, and callers pass text only for the rare rows
-that need it (a JVM-side regex finds them), so ordinary rows never pay for
-Python.
+that need it (the JVM-side parse tells which), so ordinary rows never pay
+for Python.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A member named like one of ``keys`` whose value does not start with a quote.
-NON_STRING_MEMBER = r'"({keys})"\s*:\s*[^"\s]'
-
-
-def non_string_member(text: Column, keys: list[str]) -> Column:
-    """True when the line may hold one of ``keys`` with a non-string value
-    at some depth; false means every such member is a string or absent."""
-    return text.rlike(NON_STRING_MEMBER.format(keys="|".join(keys)))
-
-
 def member_text_udf(keys: list[str]):
     """A pandas UDF ``text -> struct<key: string, ...>``: for each of
     ``keys`` at the top level of the JSON object, the string's value, the

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens import schemas
-from eventlens.functions.json_text import member_text_udf, non_string_member
+from eventlens.functions.json_text import member_text_udf
 
 # ISO-8601 date-time as the event feed writes it.
 ISO_TIME_PATTERN = (
@@ -52,6 +52,48 @@ _JSON_FIELDS = [
 ]
 EVENT_JSON = T.StructType(_JSON_FIELDS)
 
+
+def _with_variant_strings(data_type: T.DataType) -> T.DataType:
+    """The same shape with every string leaf read as ``VARIANT``, so the JSON
+    kind of each value can be checked after parsing."""
+    if isinstance(data_type, T.StringType):
+        return T.VariantType()
+    if isinstance(data_type, T.StructType):
+        return T.StructType(
+            [T.StructField(f.name, _with_variant_strings(f.dataType)) for f in data_type.fields]
+        )
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_with_variant_strings(data_type.elementType))
+    return data_type
+
+
+# Read schema of the fixed reader: the event schema with string leaves as
+# VARIANT, except created_at which is parsed from its text.
+EVENT_JSON_KINDS = T.StructType(
+    [
+        f if f.name == "created_at" else T.StructField(f.name, _with_variant_strings(f.dataType))
+        for f in _JSON_FIELDS
+    ]
+)
+
+
+def _kind(v: Column) -> Column:
+    return F.schema_of_variant(v)
+
+
+def _strict(value: Column, data_type: T.DataType) -> Column:
+    """Back from the kind-preserving read to the fixed type: a string leaf
+    keeps only JSON strings, anything else becomes null."""
+    if isinstance(data_type, T.StringType):
+        return F.when(_kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    if isinstance(data_type, T.StructType):
+        fields = [_strict(value.getField(f.name), f.dataType).alias(f.name) for f in data_type.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, (T.StructType, T.StringType)):
+        return F.transform(value, lambda x: _strict(x, data_type.elementType))
+    return value
+
+
 CONFORMED_COLUMNS = [
     "file",
     "line_no",
@@ -90,28 +132,38 @@ def good_lines(lines: DataFrame) -> DataFrame:
 
 
 def conform_fixed(lines: DataFrame) -> DataFrame:
-    """Good lines parsed with the fixed nested schema (see module notes)."""
+    """Good lines parsed with the fixed nested schema (see module notes).
+
+    String fields are read as ``VARIANT`` so their JSON kind is known: only
+    JSON strings are kept. ``repo`` and ``org`` also keep objects, as their
+    source text; only the rare lines holding such an object pass through
+    the Python span helper."""
     text = F.col("text")
     parsed = good_lines(lines).select(
         "file",
         F.col("line_no").cast("long").alias("line_no"),
         "text",
-        F.from_json(text, EVENT_JSON).alias("e"),
+        F.from_json(text, EVENT_JSON_KINDS).alias("e"),
     )
-    exact = member_text_udf(OPAQUE_TEXT_KEYS)(
-        F.when(non_string_member(text, OPAQUE_TEXT_KEYS), text)
-    )
-    needs_exact = non_string_member(text, OPAQUE_TEXT_KEYS)
+    is_object = {k: _kind(F.col(f"e.{k}")).startswith("OBJECT") for k in OPAQUE_TEXT_KEYS}
+    any_object = F.coalesce(is_object["repo"] | is_object["org"], F.lit(False))
+    exact = member_text_udf(OPAQUE_TEXT_KEYS)(F.when(any_object, text))
+    fields = {f.name: f.dataType for f in schemas.EVENT.fields}
+
+    def opaque(key):
+        value = F.col(f"e.{key}")
+        return F.when(is_object[key], exact[key]).otherwise(_strict(value, T.StringType()))
+
     return parsed.select(
         "file",
         "line_no",
-        F.col("e.id").alias("id"),
-        F.when(needs_exact, exact["org"]).otherwise(F.col("e.org")).alias("org"),
-        F.col("e.actor").alias("actor"),
+        _strict(F.col("e.id"), fields["id"]).alias("id"),
+        opaque("org").alias("org"),
+        _strict(F.col("e.actor"), fields["actor"]).alias("actor"),
         F.col("e.public").alias("publicField"),
-        F.col("e.type").alias("type"),
-        F.when(needs_exact, exact["repo"]).otherwise(F.col("e.repo")).alias("repo"),
-        F.col("e.payload").alias("payload"),
+        _strict(F.col("e.type"), fields["type"]).alias("type"),
+        opaque("repo").alias("repo"),
+        _strict(F.col("e.payload"), fields["payload"]).alias("payload"),
         iso_timestamp(F.col("e.created_at")).alias("created_at"),
     )
 
