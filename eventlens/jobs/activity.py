@@ -199,3 +199,11 @@ def commit_extremes_second_repo_actor(spark: SparkSession, tables_dir: str) -> D
 
 def activity_headline_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.activity_headline_counts(read_repo_events(spark, tables_dir))
+
+
+def flatten_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.flatten_payload(read_repo_events(spark, tables_dir))
+
+
+def repo_case_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.repo_case_collisions(read_repo_events(spark, tables_dir))

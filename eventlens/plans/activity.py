@@ -436,3 +436,29 @@ def dedupe_events(ev: DataFrame) -> DataFrame:
         )
         .select("id", "copies", "_one.type", "_one.repo", "_one.created_at")
     )
+
+
+def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows in the given order (any ``n`` rows without one).
+    With an order this is a distributed top-n, never a full sort."""
+    if order_by:
+        df = df.orderBy(*order_by)
+    return df.limit(n)
+
+
+def repo_case_collisions(ev: DataFrame) -> DataFrame:
+    """Repository values that differ only in letter case: per lower-cased
+    name with more than one spelling, the sorted spellings and the events
+    on all of them together.
+
+    Spellings are first reduced to one row each with partial aggregation,
+    so a hot repository adds one row, not its events."""
+    spellings = ev.groupBy("repo").agg(F.count(F.lit(1)).alias("events"))
+    return (
+        spellings.groupBy(F.lower("repo").alias("repo_key"))
+        .agg(
+            F.array_sort(F.collect_list("repo")).alias("spellings"),
+            F.sum("events").cast("long").alias("events"),
+        )
+        .filter(F.size("spellings") > 1)
+    )
