@@ -22,14 +22,28 @@ def with_log_fields(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.withColumns(fields)
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
+def parse_log_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """One row per good line, repeated lines included: file, line number,
-    time (UTC), message exactly as written, and integer tag."""
-    return (
-        with_log_fields(lines)
-        .filter("good")
-        .select("file", "line_no", "time", "message", "tag")
-    )
+    time (UTC), message exactly as written, and integer tag.
+
+    ``on_error="drop"`` leaves bad lines out (``log_bad_lines`` lists them);
+    ``on_error="fail"`` makes the job fail on the first bad line, naming its
+    file and line number.
+    """
+    parsed = with_log_fields(lines)
+    if on_error == "fail":
+        parsed = parsed.withColumn(
+            "good",
+            F.when(
+                F.col("good"),
+                F.lit(True),
+            ).otherwise(
+                F.raise_error(F.format_string("bad log line %s:%s", "file", "line_no")).cast("boolean")
+            ),
+        )
+    elif on_error != "drop":
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    return parsed.filter("good").select("file", "line_no", "time", "message", "tag")
 
 
 def log_bad_lines(lines: DataFrame) -> DataFrame:

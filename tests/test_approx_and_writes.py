@@ -58,3 +58,13 @@ def test_catalog_load_keeps_every_row(spark, data_root, scratch_dir):
         source = read_catalog_table(spark, tables_dir, name)
         assert loaded.schema.simpleString() == source.schema.simpleString()
         assert sorted(map(tuple, loaded.collect()), key=repr) == sorted(map(tuple, source.collect()), key=repr)
+
+
+def test_dedupe_takes_all_values_from_one_copy(spark, data_root):
+    ev = read_repo_events(spark, os.path.join(data_root, "odd"))
+    copies = {}
+    for r in ev.select("id", "type", "repo", "created_at").collect():
+        copies.setdefault(r.id, []).append((r.type, r.repo, r.created_at))
+    for r in activity.dedupe_events(ev).collect():
+        assert r.copies == len(copies[r.id])
+        assert (r.type, r.repo, r.created_at) in copies[r.id]
