@@ -63,12 +63,12 @@ def year_of(text: str | Column) -> Column:
     return F.when(t != "", t.try_cast("int"))
 
 
-def era_of(year: str | Column) -> Column:
-    """Era label of a publication year (an integer column); null year, null
-    era."""
+def era_of(year: str | Column, old: int = ERA_OLD_BEFORE, new: int = ERA_NEW_AFTER) -> Column:
+    """Era label of a publication year (an integer column): before ``old``,
+    after ``new``, or in between inclusive; null year, null era."""
     y = _col(year)
     return (
-        F.when(y < ERA_OLD_BEFORE, F.lit(ERA_OLD))
-        .when(y > ERA_NEW_AFTER, F.lit(ERA_NEW))
+        F.when(y < old, F.lit(ERA_OLD))
+        .when(y > new, F.lit(ERA_NEW))
         .when(y.isNotNull(), F.lit(ERA_RECENT))
     )

@@ -46,6 +46,13 @@ def with_commits(ev: DataFrame) -> DataFrame:
     return ev.withColumn("commits", commit_count("payload.commits"))
 
 
+def by_actor_id(ev: DataFrame) -> DataFrame:
+    """The events with ``actor`` replaced by the actor's id, so every
+    actor-keyed analysis groups renamed logins of one account together (a
+    null actor and a null id both become null)."""
+    return ev.withColumn("actor", F.col("actor.id"))
+
+
 def flatten_payload(ev: DataFrame) -> DataFrame:
     """The payload's fields lifted to top-level columns."""
     return ev.select("payload.*")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import era_of, year_of
+from eventlens.functions.columns import ERA_NEW_AFTER, ERA_OLD_BEFORE
 from eventlens.operators import tag_with_group_measure
 
 BOOKS_SINCE_YEAR = 1981
@@ -39,10 +40,10 @@ def authors_year_contains(authors: DataFrame, text: str = AUTHOR_YEAR_TEXT) -> D
     return authors.filter(F.col("birth_year").contains(text))
 
 
-def with_era(books: DataFrame) -> DataFrame:
-    """Adds ``era``: Vecchio before 1990, Nuovo after 2000, Recente from 1990
-    to 2000 inclusive, null without a year."""
-    return books.withColumn("era", era_of(year_of("publication_year")))
+def with_era(books: DataFrame, old: int = ERA_OLD_BEFORE, new: int = ERA_NEW_AFTER) -> DataFrame:
+    """Adds ``era``: Vecchio before ``old`` (1990), Nuovo after ``new``
+    (2000), Recente in between inclusive, null without a year."""
+    return books.withColumn("era", era_of(year_of("publication_year"), old, new))
 
 
 def book_eras(books: DataFrame) -> DataFrame:
@@ -98,11 +99,14 @@ def authors_with_books(authors: DataFrame, books: DataFrame) -> DataFrame:
     )
 
 
-def window_max_pages(books: DataFrame) -> DataFrame:
-    """Each book with the largest non-null page count among books of its
-    publisher (null publishers form one group)."""
-    rows = books.select("id", "publisher_id", "pages")
-    return tag_with_group_measure(rows, ["publisher_id"], F.max("pages"), "max_pages")
+def window_max_pages(books: DataFrame, by: str = "publisher_id") -> DataFrame:
+    """Each book with the largest non-null page count among books sharing
+    its ``by`` value (null values form one group); by publisher unless told
+    otherwise."""
+    rows = books.select(*dict.fromkeys(["id", "publisher_id", "pages", by]))
+    return tag_with_group_measure(rows, [by], F.max("pages"), "max_pages").select(
+        "id", "publisher_id", "pages", "max_pages"
+    )
 
 
 def window_first_publication(authors: DataFrame, books: DataFrame) -> DataFrame:

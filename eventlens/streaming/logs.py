@@ -143,7 +143,7 @@ def tag_count_lines(counts: DataFrame) -> DataFrame:
     )
 
 
-def _write_tag_counts(output: str, text_files: int):
+def _write_tag_counts(output: str, text_files: int, prefix: str = "batch", suffix: str = "txt"):
     def write(batch: DataFrame, batch_id: int) -> None:
         # one pass fills the cache; both writes then read the cached rows
         batch = batch.persist()
@@ -152,7 +152,7 @@ def _write_tag_counts(output: str, text_files: int):
                 return
             batch.write.mode("overwrite").parquet(os.path.join(output, "counts", f"batch={batch_id}"))
             tag_count_lines(batch).coalesce(text_files).write.mode("overwrite").text(
-                os.path.join(output, "text", f"batch-{batch_id}")
+                os.path.join(output, "text", f"{prefix}-{batch_id}.{suffix}")
             )
         finally:
             batch.unpersist()
@@ -169,14 +169,20 @@ def start_tag_count_stream(
     text_files: int = 1,
     partitions: int | None = None,
     buckets: int = TAG_BUCKETS,
+    text_prefix: str = "batch",
+    text_suffix: str = "txt",
 ) -> StreamingQuery:
     """Start the per-file tag count job. ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (``{"processingTime": "5 seconds"}`` by
-    default; ``{"availableNow": True}`` drains the folder and stops)."""
+    default; ``{"availableNow": True}`` drains the folder and stops).
+
+    Each batch's text lines go to ``<output>/text/<text_prefix>-<batch
+    id>.<text_suffix>/`` in ``text_files`` part files; its rows go to
+    ``<output>/counts/batch=<batch id>/``."""
     counts = tag_counts_with_totals_stream(parsed_log_stream(spark, source), buckets)
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_write_tag_counts(output, text_files))
+        .foreachBatch(_write_tag_counts(output, text_files, text_prefix, text_suffix))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
     )

@@ -115,3 +115,9 @@ def test_empty_table_gives_one_row_of_nulls(spark):
     assert _one(activity.commit_extremes_second_repo_actor(empty)) == (None, None)
     assert _one(activity.actor_extremes_second(empty)) == (None, None)
     assert _one(activity.count_actors(empty)) == (0,)
+
+
+def test_actor_id_keying_merges_renames(ev):
+    got = {r.actor: r.events for r in activity.events_per_actor(activity.by_actor_id(ev)).collect()}
+    assert got == {1: 3, 2: 2, None: 1}
+    assert _one(activity.event_extremes_actor(activity.by_actor_id(ev))) == (3, 1)

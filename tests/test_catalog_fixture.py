@@ -91,3 +91,11 @@ def test_orphans(tables):
     authors, publishers, books, films = tables
     got = sorted(tuple(r) for r in catalog.orphan_references(authors, publishers, books, films).collect())
     assert got == [("books", 8, "author_id", 9), ("films", 4, "book_id", 99)]
+
+
+def test_parameters(tables):
+    _, _, books, _ = tables
+    literal = {r.id: r.max_pages for r in catalog.window_max_pages(books, by="id").collect()}
+    assert literal[1] == 300 and literal[9] is None
+    eras = {r.id: r.era for r in catalog.with_era(books, old=1985, new=1995).collect()}
+    assert eras[2] == "Vecchio" and eras[1] == "Recente" and eras[4] == "Nuovo"
