@@ -136,3 +136,11 @@ def test_write_ingest_covers_every_line(spark, data_root, scratch_dir):
     assert events.schema["actor"].dataType == schemas.ACTOR
     total = events.count() + spark.read.parquet(where["quarantine"]).count()
     assert total == lines.count()
+
+
+def test_discovered_schema_names_the_event_fields(spark, data_root):
+    lines = read_event_lines(spark, os.path.join(data_root, "sf0.01"))
+    found = event_json.discover_event_schema(lines)
+    assert found.startswith("OBJECT<")
+    for field in ("actor", "created_at", "id", "payload", "repo", "type"):
+        assert f"{field}:" in found
