@@ -2,7 +2,7 @@
 
 Spark's JSON reader turns an object found where a string is expected into
 *re-serialised* JSON text (``{"a":1}``), not the text as written in the line
-(``{"a": 1}``). For fields whose contract is "the string's value, or the
+(``{"a": 1}``). For fields whose rule is "the string's value, or the
 object's text as written", this helper walks the top level of the line with
 the standard library's decoder and slices the member's source span.
 
