@@ -28,7 +28,8 @@ def ingest_event_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_event_json_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As ``ingest_event_json``, binding self-described lines by field name
-    with conversion."""
+    with conversion; also writes the report of the schema the lines
+    describe (keys dropped, fixed fields never seen)."""
     where = event_json.write_ingest(
         read_event_lines(spark, tables_dir),
         run_dir(spark, "ingest_event_json_inferred"),

@@ -204,6 +204,27 @@ def discover_event_schema(lines: DataFrame) -> str:
     )
 
 
+def schema_report(lines: DataFrame) -> DataFrame:
+    """One row describing how the lines' own schema meets the fixed one:
+    ``discovered`` (the merged schema of all good lines), ``unknown_keys``
+    (top-level keys found in the data that the fixed schema drops) and
+    ``missing_fields`` (fixed top-level fields found in no line).
+
+    Both are one distributed aggregation over the good lines; only one row
+    reaches the driver."""
+    fixed = [f.name for f in schemas.EVENT.fields]
+    good = good_lines(lines)
+    keys = good.select(F.explode(F.json_object_keys("text")).alias("key")).distinct()
+    merged = good.agg(F.schema_of_variant_agg(F.try_parse_json("text")).alias("discovered"))
+    known = F.array(*[F.lit(n) for n in fixed])
+    key_list = keys.agg(F.array_sort(F.collect_list("key")).alias("keys"))
+    return merged.withColumn("keys", key_list.select("keys").scalar()).select(
+        "discovered",
+        F.array_except("keys", known).alias("unknown_keys"),
+        F.array_except(known, "keys").alias("missing_fields"),
+    )
+
+
 def summary(events: DataFrame) -> DataFrame:
     """The flat view of conformed events used for checks and reports."""
     return events.select(
@@ -223,8 +244,9 @@ def summary(events: DataFrame) -> DataFrame:
 
 def write_ingest(lines: DataFrame, output: str, inferred: bool = False) -> dict[str, str]:
     """Write the conformed nested event table and the quarantine of bad
-    lines under ``output``; returns their locations. Overwrites, so a rerun
-    on the same input gives the same tables."""
+    lines under ``output`` (and, for the inferred reader, the schema report);
+    returns their locations. Overwrites, so a rerun on the same input gives
+    the same tables."""
     events = conform_inferred(lines) if inferred else conform_fixed(lines)
     where = {
         "events": os.path.join(output, "events"),
@@ -232,4 +254,7 @@ def write_ingest(lines: DataFrame, output: str, inferred: bool = False) -> dict[
     }
     events.write.mode("overwrite").parquet(where["events"])
     quarantine(lines).write.mode("overwrite").parquet(where["quarantine"])
+    if inferred:
+        where["schema"] = os.path.join(output, "schema")
+        schema_report(lines).write.mode("overwrite").parquet(where["schema"])
     return where

@@ -144,3 +144,12 @@ def test_discovered_schema_names_the_event_fields(spark, data_root):
     assert found.startswith("OBJECT<")
     for field in ("actor", "created_at", "id", "payload", "repo", "type"):
         assert f"{field}:" in found
+
+
+def test_schema_report_names_dropped_and_missing_fields(spark):
+    texts = ['{"id": "1", "schema_rev": 2, "actor": {"id": 1}}', '{"id": "2", "type": "X"}', "junk"]
+    lines = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(texts)], schemas.EVENT_LINES)
+    row = event_json.schema_report(lines).first()
+    assert row.unknown_keys == ["schema_rev"]
+    assert sorted(row.missing_fields) == ["created_at", "org", "payload", "public", "repo"]
+    assert "schema_rev" in row.discovered
