@@ -2,9 +2,13 @@
 
     python -m eventlens list
     python -m eventlens run <analysis> <tables_dir> [--out PATH] [--show N]
+    python -m eventlens stream <job> <source> <output> <checkpoint> [--once]
 
 With ``--out`` the result is written as Parquet (overwriting); otherwise the
-first ``--show`` rows are printed. Under ``spark-submit`` the cluster's
+first ``--show`` rows are printed. ``stream`` starts one of the streaming
+jobs (``tag-counts``, ``bad-lines``, ``running-tag-counts``,
+``tag-minute-counts``, ``event-type-counts``) on a folder that receives
+files, every 5 seconds, or once over what is waiting with ``--once``. Under ``spark-submit`` the cluster's
 session settings apply; run locally, a local session is started.
 """
 
@@ -20,9 +24,18 @@ from eventlens.jobs import activity, catalog, ingest, logs
 from eventlens.plans import activity as activity_plans
 from eventlens.plans import catalog as catalog_plans
 from eventlens.plans import logs as log_plans
+from eventlens.streaming import events as event_streams
+from eventlens.streaming import logs as log_streams
 
 JOB_MODULES = (activity, catalog, logs, ingest)
 PLAN_MODULES = (activity_plans, catalog_plans, log_plans)
+STREAMS = {
+    "tag-counts": log_streams.start_tag_count_stream,
+    "bad-lines": log_streams.start_bad_line_stream,
+    "running-tag-counts": log_streams.start_running_tag_counts,
+    "tag-minute-counts": log_streams.start_tag_minute_counts,
+    "event-type-counts": event_streams.start_event_type_counts,
+}
 
 
 def available() -> dict:
@@ -53,8 +66,20 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print without --out")
+    stream = sub.add_parser("stream", help="start a streaming job")
+    stream.add_argument("job", choices=sorted(STREAMS))
+    stream.add_argument("source")
+    stream.add_argument("output")
+    stream.add_argument("checkpoint")
+    stream.add_argument("--once", action="store_true", help="process what is waiting, then stop")
     args = parser.parse_args(argv)
 
+    if args.command == "stream":
+        spark = SparkSession.builder.appName(f"eventlens {args.job}").getOrCreate()
+        trigger = {"availableNow": True} if args.once else None
+        STREAMS[args.job](spark, args.source, args.output, args.checkpoint, trigger).awaitTermination()
+        return 0
+
     jobs = available()
     if args.command == "list":
         for name in sorted(jobs):
