@@ -1,0 +1,2 @@
+"""The named analyses as functions from DataFrames to DataFrames, and SQL
+statements of their results (``sql``) used to check them."""
