@@ -145,10 +145,11 @@ def tag_count_lines(counts: DataFrame) -> DataFrame:
 
 def _write_tag_counts(output: str, text_files: int, prefix: str = "batch", suffix: str = "txt"):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # one pass fills the cache; both writes then read the cached rows
+        # cached so that the emptiness check and both writes compute each
+        # partition of the stateful result once
         batch = batch.persist()
         try:
-            if batch.count() == 0:
+            if batch.isEmpty():
                 return
             batch.write.mode("overwrite").parquet(os.path.join(output, "counts", f"batch={batch_id}"))
             tag_count_lines(batch).coalesce(text_files).write.mode("overwrite").text(
@@ -203,10 +204,17 @@ def start_bad_line_stream(
     output: str,
     checkpoint: str,
     trigger: dict | None = None,
+    files_per_batch: int | None = 1,
 ) -> StreamingQuery:
     """Append the lines that do not parse, with file and line number, to a
-    Parquet table (exactly once through the file sink's log)."""
-    bad = parsed_log_stream(spark, source).filter(~F.col("good")).select("file", "line_no", "line")
+    Parquet table (exactly once through the file sink's log). The job keeps
+    no state, so ``files_per_batch=None`` (every waiting file in one batch)
+    gives the same table with fewer batches."""
+    bad = (
+        parsed_log_stream(spark, source, files_per_batch)
+        .filter(~F.col("good"))
+        .select("file", "line_no", "line")
+    )
     return (
         bad.writeStream.format("parquet")
         .option("path", output)
