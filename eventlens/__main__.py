@@ -4,7 +4,8 @@
     python -m eventlens run <analysis> <tables_dir> [--out PATH] [--show N]
     python -m eventlens stream <job> <source> <output> <checkpoint> [--once]
 
-With ``--out`` the result is written as Parquet (overwriting); otherwise the
+With ``--out`` the result is written as Parquet (an existing table there is
+replaced only with ``--replace``); otherwise the
 first ``--show`` rows are printed. ``stream`` starts one of the streaming
 jobs (``tag-counts``, ``bad-lines``, ``running-tag-counts``,
 ``tag-minute-counts``, ``event-type-counts``) on a folder that receives
@@ -66,6 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print without --out")
+    run.add_argument("--replace", action="store_true", help="replace an existing --out table")
     stream = sub.add_parser("stream", help="start a streaming job")
     stream.add_argument("job", choices=sorted(STREAMS))
     stream.add_argument("source")
@@ -90,7 +92,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"eventlens {args.analysis}").getOrCreate()
     result = jobs[args.analysis](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -49,7 +49,7 @@ def dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     repository and time."""
     events = read_repo_events(spark, tables_dir)
     out = os.path.join(run_dir(spark, "dedupe_events"), "events")
-    activity.deduplicated_events(events).write.mode("overwrite").parquet(out)
+    activity.deduplicated_events(events).write.parquet(out)
     return activity.dedupe_events(events)
 
 

@@ -37,12 +37,15 @@ def load_catalog(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return conform_catalog(read_catalog_table(spark, tables_dir, name), name)
 
 
-def write_catalog(spark: SparkSession, tables_dir: str, output: str) -> dict[str, str]:
-    """Write the four typed tables under ``output`` (overwriting); returns
-    their locations."""
+def write_catalog(
+    spark: SparkSession, tables_dir: str, output: str, mode: str = "errorifexists"
+) -> dict[str, str]:
+    """Write the four typed tables under ``output``; returns their
+    locations. Existing tables make the write fail unless ``mode`` is
+    ``"overwrite"``."""
     where = {}
     for name in CATALOG_TABLES:
         path = os.path.join(output, name)
-        load_catalog(spark, tables_dir, name).write.mode("overwrite").parquet(path)
+        load_catalog(spark, tables_dir, name).write.mode(mode).parquet(path)
         where[name] = path
     return where

@@ -242,19 +242,24 @@ def summary(events: DataFrame) -> DataFrame:
     )
 
 
-def write_ingest(lines: DataFrame, output: str, inferred: bool = False) -> dict[str, str]:
+def write_ingest(
+    lines: DataFrame, output: str, inferred: bool = False, mode: str = "errorifexists"
+) -> dict[str, str]:
     """Write the conformed nested event table and the quarantine of bad
     lines under ``output`` (and, for the inferred reader, the schema report);
-    returns their locations. Overwrites, so a rerun on the same input gives
-    the same tables."""
+    returns their locations.
+
+    Existing tables there are left alone and the write fails, unless the
+    caller passes ``mode="overwrite"`` to replace them; the output is a
+    function of the input, so a rerun with overwrite gives the same tables."""
     events = conform_inferred(lines) if inferred else conform_fixed(lines)
     where = {
         "events": os.path.join(output, "events"),
         "quarantine": os.path.join(output, "quarantine"),
     }
-    events.write.mode("overwrite").parquet(where["events"])
-    quarantine(lines).write.mode("overwrite").parquet(where["quarantine"])
+    events.write.mode(mode).parquet(where["events"])
+    quarantine(lines).write.mode(mode).parquet(where["quarantine"])
     if inferred:
         where["schema"] = os.path.join(output, "schema")
-        schema_report(lines).write.mode("overwrite").parquet(where["schema"])
+        schema_report(lines).write.mode(mode).parquet(where["schema"])
     return where

@@ -2,8 +2,9 @@
 
 Each arriving file is one micro-batch. All jobs keep their progress and
 state in a checkpoint folder, so a stopped job resumes where it left off
-without losing or recounting lines, and every sink write is keyed by batch
-id and overwrites, so a replayed batch lands on the same place.
+without losing or recounting lines. A job's output folder belongs to it:
+every sink write goes to a sub-folder keyed by batch id, and a replayed
+batch replaces only the sub-folder the job itself wrote for that id.
 
 Jobs
 ----

@@ -153,3 +153,12 @@ def test_schema_report_names_dropped_and_missing_fields(spark):
     assert row.unknown_keys == ["schema_rev"]
     assert sorted(row.missing_fields) == ["created_at", "org", "payload", "public", "repo"]
     assert "schema_rev" in row.discovered
+
+
+def test_write_ingest_keeps_existing_tables_unless_told(spark, data_root, scratch_dir):
+    lines = read_event_lines(spark, os.path.join(data_root, "sf0.001"))
+    event_json.write_ingest(lines, scratch_dir)
+    with pytest.raises(Exception):
+        event_json.write_ingest(lines, scratch_dir)
+    where = event_json.write_ingest(lines, scratch_dir, mode="overwrite")
+    assert spark.read.parquet(where["events"]).count() == event_json.good_lines(lines).count()
