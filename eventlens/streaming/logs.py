@@ -76,23 +76,57 @@ def parsed_log_stream(spark: SparkSession, source: str, files_per_batch: int | N
     return lines.withColumns(log_fields("line"))
 
 
+PRE_COUNT_SCHEMA = "bucket BIGINT, tag INT, file STRING, lines BIGINT, arrived_at TIMESTAMP"
+
+
+def _pre_counter():
+    """A stateless map-side combine for the lines of one input partition:
+    one row per (bucket, tag, file) with its number of lines. Built as a
+    nested function so it is shipped to Python workers by value."""
+
+    def pre_count(batches):
+        parts = []
+        for pdf in batches:
+            if len(pdf):
+                parts.append(
+                    pdf.groupby(["bucket", "tag", "file"], sort=False)
+                    .agg(lines=("tag", "size"), arrived_at=("arrived_at", "min"))
+                    .reset_index()
+                )
+        if not parts:
+            return
+        combined = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if len(parts) > 1:
+            combined = (
+                combined.groupby(["bucket", "tag", "file"], sort=False)
+                .agg(lines=("lines", "sum"), arrived_at=("arrived_at", "min"))
+                .reset_index()
+            )
+        combined["lines"] = combined["lines"].astype("int64")
+        yield combined[["bucket", "tag", "file", "lines", "arrived_at"]]
+
+    return pre_count
+
+
 def _bucket_updater():
     """The state update for one bucket of tags, built as a nested function so
     it is shipped to Python workers by value and needs only pandas there."""
 
     def update_bucket(key, batches, state):
-        # rows of this batch for the bucket's tags: count per (file, tag),
-        # order files by arrival then name, and advance each tag's total
+        # pre-counted rows of this batch for the bucket's tags: add them up
+        # per (file, tag), order files by arrival then name, and advance each
+        # tag's total
         parts = [b for b in batches if len(b)]
         if not parts:
             return
         rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
         per = (
             rows.groupby(["tag", "file"], sort=False)
-            .agg(batch_count=("tag", "size"), arrived_at=("arrived_at", "min"))
+            .agg(batch_count=("lines", "sum"), arrived_at=("arrived_at", "min"))
             .reset_index()
             .sort_values(["arrived_at", "file"], kind="stable")
         )
+        per["batch_count"] = per["batch_count"].astype("int64")
         if state.exists:
             known_tags, known_totals = state.get
             known = pd.Series(list(known_totals), index=list(known_tags), dtype="int64")
@@ -112,11 +146,13 @@ def tag_counts_with_totals_stream(parsed: DataFrame, buckets: int = TAG_BUCKETS)
     """Streaming rows ``file, tag, batch_count, total_count`` for the tags of
     each batch, with running totals kept in the state store.
 
-    State is keyed by a hash bucket of the tag and holds that bucket's
-    tags with their totals, so each batch makes one vectorised call per
-    bucket touched rather than one per tag. ``buckets`` bounds the
-    parallelism of the state update; it is fixed by the first run of a
-    checkpoint.
+    Lines are first counted per (tag, file) inside each input partition by a
+    stateless ``mapInPandas`` step, so the shuffle into the state update
+    carries one row per tag and file per partition, never a hot tag's lines.
+    State is keyed by a hash bucket of the tag and holds that bucket's tags
+    with their totals, so each batch makes one vectorised call per bucket
+    touched rather than one per tag. ``buckets`` bounds the parallelism of
+    the state update; it is fixed by the first run of a checkpoint.
     """
     return (
         parsed.filter("good")
@@ -126,6 +162,7 @@ def tag_counts_with_totals_stream(parsed: DataFrame, buckets: int = TAG_BUCKETS)
             "file",
             "arrived_at",
         )
+        .mapInPandas(_pre_counter(), PRE_COUNT_SCHEMA)
         .groupBy("bucket")
         .applyInPandasWithState(
             _bucket_updater(),
