@@ -207,3 +207,11 @@ def flatten_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repo_case_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.repo_case_collisions(read_repo_events(spark, tables_dir))
+
+
+def truncated_commit_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.truncated_commit_lists(read_repo_events(spark, tables_dir))
+
+
+def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.hourly_event_counts(read_repo_events(spark, tables_dir))

@@ -469,3 +469,26 @@ def repo_case_collisions(ev: DataFrame) -> DataFrame:
         )
         .filter(F.size("spellings") > 1)
     )
+
+
+def truncated_commit_lists(ev: DataFrame) -> DataFrame:
+    """Per repository, the events whose commit list holds fewer entries than
+    the push size the payload reports (feeds cap long lists), and the
+    entries missing from those lists in total. Events without a size are
+    not counted; repositories without such events give no row.
+
+    Reads only the repository, the size and one boolean per commit entry."""
+    listed = commit_count()
+    short = ev.filter(F.col("payload.size") > listed)
+    return short.groupBy("repo").agg(
+        F.count(F.lit(1)).alias("truncated_events"),
+        F.sum(F.col("payload.size") - listed).cast("long").alias("missing_entries"),
+    )
+
+
+def hourly_event_counts(ev: DataFrame) -> DataFrame:
+    """Events per hour of ``created_at`` (UTC, truncated to the hour) and
+    event type; events without a time form the null hour."""
+    secs = F.unix_seconds("created_at")
+    hour = F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
+    return count_by(ev.withColumn("hour", hour), ["hour", "type"])
