@@ -50,7 +50,9 @@ def test_no_window_operator(spark, tables, name):
     assert "Window" not in _plan(job(spark, tables)).replace("window_", "")
 
 
-@pytest.mark.parametrize("name", ["commits_per_actor", "commit_extremes_repo", "top_repos_by_commits", "truncated_commit_lists"])
+@pytest.mark.parametrize(
+    "name", ["commits_per_actor", "commit_extremes_repo", "top_repos_by_commits", "truncated_commit_lists"]
+)
 def test_commit_counts_read_one_nested_field(spark, tables, name):
     plan = _plan(dict(BATCH)[name](spark, tables))
     scans = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
