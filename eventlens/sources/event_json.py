@@ -128,6 +128,7 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 
 def good_lines(lines: DataFrame) -> DataFrame:
+    """Lines that are one JSON object; the complement of ``quarantine``."""
     return lines.filter(is_json_object(F.col("text")))
 
 
