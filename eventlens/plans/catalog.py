@@ -113,19 +113,17 @@ def window_first_publication(authors: DataFrame, books: DataFrame) -> DataFrame:
     """Each (author, book) pair with the author's earliest publication year
     over all their books; null when none has a year.
 
-    The earliest year is aggregated per author id on the books side and
-    joined on the same key, so both joins share one partitioning.
+    The earliest year is aggregated over the pairs and joined back on the
+    author id null-safely, which gives the join its own shuffle on both
+    sides, so adaptive execution can split a very prolific author.
     """
-    first = books.groupBy("author_id").agg(
-        F.min(year_of("publication_year")).alias("first_year")
-    )
     pairs = authors.select(F.col("id").alias("author_id")).join(
         books.select(F.col("id").alias("book_id"), "author_id", "publication_year"),
         "author_id",
     )
-    return pairs.join(first, "author_id").select(
-        "author_id", "book_id", "publication_year", "first_year"
-    )
+    return tag_with_group_measure(
+        pairs, ["author_id"], F.min(year_of("publication_year")), "first_year"
+    ).select("author_id", "book_id", "publication_year", "first_year")
 
 
 def books_by_publisher(books: DataFrame) -> DataFrame:
