@@ -181,7 +181,13 @@ def tag_count_lines(counts: DataFrame) -> DataFrame:
     )
 
 
-def _write_tag_counts(output: str, text_files: int, prefix: str = "batch", suffix: str = "txt"):
+def tag_count_writer(output: str, text_files: int = 1, prefix: str = "batch", suffix: str = "txt"):
+    """A ``foreachBatch`` function writing each batch of tag counts twice:
+    as text lines ``(tag,(batch_count,total_count))`` in ``text_files`` part
+    files under ``<output>/text/<prefix>-<batch id>.<suffix>/``, and as rows
+    under ``<output>/counts/batch=<batch id>/``. Batches without rows write
+    nothing; a replayed batch replaces what the writer wrote for its id."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         # cached so that the emptiness check and both writes compute each
         # partition of the stateful result once
@@ -221,7 +227,7 @@ def start_tag_count_stream(
     counts = tag_counts_with_totals_stream(parsed_log_stream(spark, source), buckets)
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_write_tag_counts(output, text_files, text_prefix, text_suffix))
+        .foreachBatch(tag_count_writer(output, text_files, text_prefix, text_suffix))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
     )
