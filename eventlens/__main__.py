@@ -5,12 +5,12 @@
     python -m eventlens stream <job> <source> <output> <checkpoint> [--once]
 
 With ``--out`` the result is written as Parquet (an existing table there is
-replaced only with ``--replace``); otherwise the
-first ``--show`` rows are printed. ``stream`` starts one of the streaming
-jobs (``tag-counts``, ``bad-lines``, ``running-tag-counts``,
-``tag-minute-counts``, ``event-type-counts``) on a folder that receives
-files, every 5 seconds, or once over what is waiting with ``--once``. Under ``spark-submit`` the cluster's
-session settings apply; run locally, a local session is started.
+replaced only with ``--replace``); otherwise the first ``--show`` rows are
+printed. ``stream`` starts one of the streaming jobs (``tag-counts``,
+``bad-lines``, ``running-tag-counts``, ``tag-minute-counts``,
+``event-type-counts``) on a folder that receives files, every 5 seconds, or
+once over what is waiting with ``--once``. Under ``spark-submit`` the
+cluster's session settings apply; run locally, a local session is started.
 """
 
 from __future__ import annotations
