@@ -23,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from eventlens.llm.words import Words, text_slices
+from eventlens.llm.words import Words, fold_for_word_vocabulary, text_slices
 
 END = "</w>"
 # The last character of a word is a symbol of its own; it is shifted by this.
 FINAL = 0x400
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
+SLICE_BYTES = 8 << 20
 
 RESULT = "doc_id bigint, ids binary, n_tokens bigint, decoded string"
 
@@ -139,7 +140,7 @@ class WordBpe:
         found = self._chunks.get(text)
         if found is None:
             ids = self.chunk(text)
-            if len(self._chunks) > CACHED_WORDS:
+            if len(self._chunks) > 2 * CACHED_WORDS:
                 self._chunks.clear()
             found = self._chunks[text] = (struct.pack(f"<{len(ids)}I", *ids), self.decode(ids))
         return found
@@ -183,7 +184,7 @@ def encode_decode(docs: DataFrame, definition: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(digest, shared.value)
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=SLICE_BYTES):
                 yield _encoded(part, model)
 
     return docs.select("doc_id", "text").mapInArrow(run, RESULT)
@@ -191,7 +192,7 @@ def encode_decode(docs: DataFrame, definition: str) -> DataFrame:
 
 def _encoded(part: pa.RecordBatch, model: WordBpe) -> pa.RecordBatch:
     """Each distinct word of the slice is encoded and decoded once."""
-    words = Words(part.column("text"))
+    words = Words(fold_for_word_vocabulary(part.column("text")))
     known = [model.chunk_result(word) for word in words.vocabulary.to_pylist()]
     ids, texts = [x[0] for x in known], [x[1] for x in known]
     codes, bounds = words.codes.tolist(), words.bounds.tolist()

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe, repeats, token_files
+from eventlens.llm import bpe, languages, leaks, repeats, similar, token_files
 from eventlens.sources.tables import table_path
 from eventlens.workspace import run_dir
 
@@ -39,7 +39,8 @@ def token_file_index(spark: SparkSession, tables_dir: str, tokenizers: str | Non
     return where each document starts, its length and its checksum."""
     path = run_dir(spark, "token_files")
     token_files.write_token_files(read_documents(spark, tables_dir), _tokenizer(WORD_VOCABULARY, tokenizers), END_OF_DOCUMENT, path)
-    return token_files.with_checksums(token_files.read_token_files(spark, path)).select("doc_id", "start", "n_tokens", "ids_crc32")
+    checked = token_files.read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return token_files.with_starts(checked, path).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def repeated_run_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,3 +48,22 @@ def repeated_run_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     digest of the words that stay."""
     cut = repeats.remove_repeats(read_documents(spark, tables_dir))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its class of near copies and its number of links."""
+    return similar.similar_classes(read_documents(spark, tables_dir))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document. One document in five, chosen by a
+    checksum of its id, is held out of learning to measure accuracy."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_documents(spark, tables_dir).select("doc_id", "text", "lang").withColumn("held_out", held_out)
+    models = languages.learn(docs.where("not held_out"))
+    return languages.identify(docs.drop("lang"), models).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with the number of word edits."""
+    return leaks.find_leaks(read_documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))

@@ -23,8 +23,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventlens.llm.ordering import task_count
 from eventlens.llm.words import Words, text_slices
@@ -34,7 +34,7 @@ PERIOD = 13
 COVER = np.isin(np.arange(PERIOD), (0, 1, 3, 9))
 
 _BLOCK = "bucket int, keys binary, docs binary, places binary, known_docs binary, known_places binary"
-_PLACES = "doc_id bigint, places binary"
+_PLACES = "part int, docs binary, places binary"
 RESULT = "doc_id bigint, n_words bigint, n_removed bigint, kept string"
 
 
@@ -50,7 +50,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         raise ValueError(f"length must be at least {PERIOD}")
     anchor = length - PERIOD + 1
     texts = docs.select("doc_id", "text")
-    buckets = 4 * task_count(docs)
+    buckets = 2 * task_count(docs)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
@@ -62,7 +62,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield from _deal(hashes[chosen], ids, places[chosen], buckets, spare_first=False)
 
     def long_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
+        for part in _slices(batch.filter(pc.is_valid(batch.column("places"))) for batch in batches):
             words = Words(part.column("text"))
             starts, hashes = words.windows(length)
             found = np.zeros(len(words.codes) + 1, np.int32)
@@ -79,8 +79,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield _cut(part, length)
 
     usable = texts.where("doc_id is not null and text is not null")
-    shared = _gathered(usable.mapInArrow(anchors, _BLOCK), spare_first=False)
-    repeats = _gathered(texts.join(shared, "doc_id").mapInArrow(long_runs, _BLOCK), spare_first=True)
+    shared = _gathered(usable.mapInArrow(anchors, _BLOCK), buckets, spare_first=False)
+    # a left join both times, so that the texts are shuffled once for both
+    repeats = _gathered(texts.join(shared, "doc_id", "left").mapInArrow(long_runs, _BLOCK), buckets, spare_first=True)
     return texts.join(repeats, "doc_id", "left").mapInArrow(cut, RESULT)
 
 
@@ -121,17 +122,36 @@ def _deal(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray, buckets: int,
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
 
-def _gathered(blocks: DataFrame, spare_first: bool) -> DataFrame:
-    """Per document, lists of the places whose entry is repeated."""
-    return blocks.groupBy("bucket").applyInArrow(_repeated(spare_first), _PLACES).groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+def _gathered(blocks: DataFrame, parts: int, spare_first: bool) -> DataFrame:
+    """Per document, the packed list of the places whose entry is repeated.
+    Blocks by hash range become blocks by document, then documents."""
+    found = blocks.groupBy("bucket").applyInArrow(_repeated(parts, spare_first), _PLACES)
+    return found.groupBy("part").applyInArrow(_by_document, "doc_id bigint, places binary")
+
+
+def _read(block: pa.Table, name: str, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(block.column(name).to_pylist()), kind)
+
+
+def _cut_by(values: np.ndarray) -> np.ndarray:
+    """Edges of the runs of equal values."""
+    return np.flatnonzero(np.diff(values, prepend=values[:1] - 1, append=values[-1:] + 1))
+
+
+def _by_document(block: pa.Table) -> pa.Table:
+    ids, places = _read(block, "docs", "<i8"), _read(block, "places", "<i4")
+    order = np.argsort(ids, kind="stable")
+    ids, places = ids[order], places[order]
+    edges = _cut_by(ids)
+    lists = [places[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+    return pa.table({"doc_id": pa.array(ids[edges[:-1]], pa.int64()), "places": pa.array(lists, pa.binary())})
 
 
-def _repeated(spare_first: bool) -> Callable[[pa.Table], pa.Table]:
+def _repeated(parts: int, spare_first: bool) -> Callable[[pa.Table], pa.Table]:
     def run(block: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(block.column(name).to_pylist()), kind)
         # the shorter keys of anchors may match by chance, which only costs a comparison later
-        keys = read("keys", "<u8" if spare_first else "<u4")
-        ids, places = read("docs", "<i8"), read("places", "<i4")
+        keys = _read(block, "keys", "<u8" if spare_first else "<u4")
+        ids, places = _read(block, "docs", "<i8"), _read(block, "places", "<i4")
         order = np.lexsort((places, ids, keys)) if spare_first else np.argsort(keys, kind="stable")
         again = np.zeros(len(keys), bool)
         same = keys[order][1:] == keys[order][:-1]
@@ -139,20 +159,22 @@ def _repeated(spare_first: bool) -> Callable[[pa.Table], pa.Table]:
         if not spare_first:
             again[:-1] |= same
         found = order[again]
-        ids = np.concatenate([ids[found], read("known_docs", "<i8")])
-        places = np.concatenate([places[found], read("known_places", "<i4")])
-        order = np.argsort(ids, kind="stable")
-        ids, places = ids[order], places[order]
-        edges = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1, append=ids[-1:] + 1))
-        lists = [places[a:b].tobytes() for a, b in zip(edges, edges[1:])]
-        return pa.table({"doc_id": pa.array(ids[edges[:-1]], pa.int64()), "places": pa.array(lists, pa.binary())})
+        ids = np.concatenate([ids[found], _read(block, "known_docs", "<i8")])
+        places = np.concatenate([places[found], _read(block, "known_places", "<i4")])
+        part = (ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % parts
+        order = np.lexsort((ids, part))
+        part, ids, places = part[order], ids[order], places[order]
+        edges = _cut_by(part)
+        pieces = [(ids[a:b].tobytes(), places[a:b].tobytes()) for a, b in zip(edges, edges[1:])]
+        docs, lists = zip(*pieces) if pieces else ((), ())
+        return pa.table({"part": pa.array(part[edges[:-1]], pa.int32()), "docs": pa.array(docs, pa.binary()), "places": pa.array(lists, pa.binary())})
 
     return run
 
 
 def _marked(places: pa.Array, bounds: np.ndarray) -> np.ndarray:
     """Word indexes in the slice of the places listed for each row."""
-    lists = [np.frombuffer(b"".join(x), "<i4") if x else np.zeros(0, np.int32) for x in places.to_pylist()]
+    lists = [np.frombuffer(x or b"", "<i4") for x in places.to_pylist()]
     return np.concatenate([x + at for x, at in zip(lists, bounds)]).astype(np.int64)
 
 

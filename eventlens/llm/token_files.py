@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventlens.llm.ordering import range_bounds, task_count, with_part
-from eventlens.llm.words import Words, text_slices
+from eventlens.llm.words import Words, fold_for_word_vocabulary, text_slices
 
 BLOCK = 8192
 PERCENTILE = 98.0
 HEADER = np.dtype([("low", "<u4"), ("count", "<u4"), ("outliers", "<u4"), ("width", "<u4")])
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 
 FILE_SCHEMA = "part int, slice int, doc_ids binary, counts binary, blocks binary, block_starts binary"
 
@@ -86,7 +86,7 @@ class _Encoder:
         plain = [w for w in new if "<|" not in w]
         for i in range(0, len(plain), 20_000):
             some = plain[i : i + 20_000]
-            found = np.array(self.library.encode(self.mark.join(some), add_special_tokens=False).ids, "<u4")
+            found = np.array(self.library.encode_batch_fast([self.mark.join(some)], add_special_tokens=False)[0].ids, "<u4")
             packed, cuts = found.tobytes(), np.flatnonzero(found == self.between).tolist()
             for word, a, b in zip(some, [-1, *cuts], [*cuts, len(found)]):
                 known[word] = packed[4 * a + 4 : 4 * b]
@@ -130,7 +130,7 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, path: str)
 
 
 def _packed_slice(some: pa.RecordBatch, encoder: _Encoder, end_id: int, number: int) -> pa.RecordBatch:
-    words = Words(some.column("text"))
+    words = Words(fold_for_word_vocabulary(some.column("text")))
     packed = encoder.ids(words.vocabulary.to_pylist())
     flat = np.frombuffer(b"".join(map(packed.__getitem__, words.codes.tolist())), "<u4")
     sizes = np.array([len(x) // 4 for x in packed], np.int64)
@@ -144,14 +144,22 @@ def _packed_slice(some: pa.RecordBatch, encoder: _Encoder, end_id: int, number:
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Unpack the files of :func:`write_token_files`: doc_id, ids (packed as
-    little-endian unsigned 32-bit integers), n_tokens and start, the number of
-    ids of all documents before it."""
+    little-endian unsigned 32-bit integers), n_tokens, and where the document
+    lies: part, slice and the number of the slice's ids before it."""
     files = spark.read.schema(FILE_SCHEMA).parquet(path)
+    return files.mapInArrow(_unpacked, "part int, slice int, doc_id bigint, ids binary, n_tokens bigint, within bigint")
+
+
+def with_starts(tokens: DataFrame, path: str) -> DataFrame:
+    """Add start, the number of ids of all documents before each, to rows of
+    :func:`read_token_files`. The join moves them, so drop the ids first where
+    they are not needed."""
+    files = tokens.sparkSession.read.schema(FILE_SCHEMA).parquet(path)
     sizes = files.select("part", "slice", "counts").mapInArrow(_slice_sizes, "part int, slice int, size bigint")
     before = Window.orderBy("part", "slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0))).drop("size")
-    rows = files.mapInArrow(_unpacked, "part int, slice int, doc_id bigint, ids binary, n_tokens bigint, within bigint")
-    return rows.join(offsets, ["part", "slice"]).select("doc_id", "ids", "n_tokens", (F.col("offset") + F.col("within")).alias("start"))
+    placed = tokens.join(offsets, ["part", "slice"]).withColumn("start", F.col("offset") + F.col("within"))
+    return placed.drop("part", "slice", "offset", "within")
 
 
 def _slice_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +181,3 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["part", "slice", "doc_id", "ids", "n_tokens", "within"],
             )
 
-
-def with_checksums(tokens: DataFrame) -> DataFrame:
-    """Replace the ids by their unsigned CRC-32."""
-    return tokens.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -28,6 +28,15 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_
         start, base = stop, int(ends[stop - 1])
 
 
+def fold_for_word_vocabulary(texts: pa.Array) -> pa.Array:
+    """The same texts with fewer distinct words, for vocabularies that lower
+    the case, drop white space and part letters from punctuation: their ids
+    stay the same. Texts that may hold special tokens are left alone."""
+    special = pc.fill_null(pc.match_substring(texts, "<|"), False)
+    folded = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])", r"\1 \2")
+    return pc.if_else(special, texts, folded)
+
+
 class Words:
     """The white-space separated words of every text of a column.
 
