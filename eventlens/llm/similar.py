@@ -9,7 +9,8 @@ What is left is verified on the full shingle sets.
 
 Large groups of near copies would have a quadratic number of links. The join
 therefore returns classes that no link leaves: first each band's members are
-compared with its smallest document only, which settles tight groups; then,
+compared with one of them only, the one that shares bands with most others
+(most likely the text they were copied from), which settles tight groups; then,
 in bands whose members still belong to different classes, every pair across
 classes is compared, in blocks.
 """
@@ -92,19 +93,19 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lowered = pc.utf8_lower(part.column("text")).to_pylist()
             blank = np.diff(bounds) == 0
             copies = [None if b else xxhash.xxh3_128_digest(t) for b, t in zip(blank, lowered)]
-            key = np.full(len(values), 0, np.uint64)
+            short = values.astype("<u2")
             bands = []
             for b in range(BANDS):
                 key = np.full(len(values), b, np.uint64)
                 for r in range(ROWS):
-                    key = mix(key, values[:, b * ROWS + r].astype(np.uint64))
+                    key = mix(key, short[:, b * ROWS + r].astype(np.uint64))
                 bands.append(key.view(np.int64))
             flat = pa.array(np.column_stack(bands).ravel())
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
                     pa.array(copies, pa.binary()),
-                    pa.array([v.tobytes() for v in values.astype("<u2")], pa.binary()),
+                    pa.array([v.tobytes() for v in short], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * BANDS), flat),
                 ],
                 ["doc_id", "copy", "signature", "bands"],
@@ -139,6 +140,7 @@ def _across(block: pa.Table) -> pa.Table:
     ids, classes = block.column("doc_id").to_numpy(), block.column("class_id").to_numpy()
     kinds, inverse, sizes = np.unique(classes, return_inverse=True, return_counts=True)
     rest = np.flatnonzero(inverse != np.argmax(sizes))  # one end of each pair is outside the largest class
+    number = block.column("number")[0].as_py()
     found = [np.zeros((0, 2), np.int64)]
     first, need = values[:, :STRETCH], needed_matches()[STRETCH]
     for at in range(0, len(rest), 64):
@@ -148,6 +150,9 @@ def _across(block: pa.Table) -> pa.Table:
             equal += first[some, k][:, None] == first[None, :, k]
         i, j = np.nonzero((equal >= need) & (inverse[some][:, None] != inverse[None, :]))
         left = _alive(values[some[i]], values[j])
+        # a pair is reported by the first band that it shares
+        shared = (values[some[i[left]]] == values[j[left]]).reshape(-1, BANDS, ROWS).all(2)
+        left = left[shared.argmax(1) == number]
         found.append(np.column_stack([ids[some[i[left]]], ids[j[left]]]))
     pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -196,29 +201,34 @@ def similar_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     sketches = stored(texts.mapInArrow(_sketch, "doc_id bigint, copy binary, signature binary, bands array<bigint>"), "sketches")
     copies = sketches.where("copy is not null").groupBy("copy").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies"))
     firsts = sketches.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    bands = firsts.select("doc_id", F.explode("bands").alias("band"))
-    leaders = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members")).where("members > 1")
-    bands = stored(bands.join(leaders, "band").select("band", "doc_id", "leader"), "bands")
+    bands = firsts.select("doc_id", F.posexplode("bands").alias("number", "band"))
+    sizes = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    bands = stored(bands.join(sizes, "band"), "shared")
+    known = bands.groupBy("doc_id").agg(F.sum("members").alias("known"))
+    leaders = bands.join(known, "doc_id").groupBy("band").agg(F.max(F.struct("known", -F.col("doc_id"))).alias("most"))
+    leaders = leaders.select("band", (-F.col("most")["col2"]).alias("leader"))
+    bands = stored(bands.join(leaders, "band").select("band", "number", "doc_id", "leader"), "bands")
     signatures = sketches.select("doc_id", "signature")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         pairs = stored(pairs, f"{name}_pairs")
         ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        sets = stored(texts.join(ends, "doc_id", "left_semi").mapInArrow(_sets, "doc_id bigint, shingles binary"), f"{name}_sets")
+        # the ids grow with the corpus, so they are never broadcast
+        sets = stored(texts.join(ends.hint("merge"), "doc_id", "left_semi").mapInArrow(_sets, "doc_id bigint, shingles binary"), f"{name}_sets")
         full = pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
         return stored(full.mapInArrow(_verify(threshold), "a bigint, b bigint"), f"{name}_links")
 
-    pairs = bands.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
+    pairs = bands.where("doc_id <> leader").select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct()
     pairs = pairs.join(signatures.toDF("a", "of_a"), "a").join(signatures.toDF("b", "of_b"), "b")
     links = verified(pairs.select("a", "b", "of_a", "of_b").mapInArrow(_prune, "a bigint, b bigint"), "first")
 
     classes = components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("class_id"))
-    placed = bands.join(classes, "doc_id", "left").select("band", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    placed = bands.join(classes, "doc_id", "left").select("band", "number", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
     open_bands = placed.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.count("*").alias("members"))
     open_bands = open_bands.where("low < high").select("band", F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     rows = placed.join(open_bands, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "class_id")
+    rows = rows.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "number", "doc_id", "class_id")
     across = rows.join(signatures, "doc_id").groupBy("band", "i", "j").applyInArrow(_across, "a bigint, b bigint").distinct()
     links = links.union(verified(across, "second")).distinct()
 
