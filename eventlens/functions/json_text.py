@@ -6,7 +6,7 @@ Spark's JSON reader turns an object found where a string is expected into
 object's text as written", this helper walks the top level of the line with
 the standard library's decoder and slices the member's source span.
 
-It is a vectorised (Arrow) UDF, and callers pass text only for the rare rows
+It is a vectorised (Arrow) UDF, and callers pass text only for the rows
 that need it (the JVM-side parse tells which), so ordinary rows never pay
 for Python.
 """

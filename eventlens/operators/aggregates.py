@@ -95,7 +95,8 @@ def approx_distinct(value: Column, lg_k: int = 14) -> Column:
     under 1%. Sketches merge across tasks, so the estimate is one pass with
     partial aggregation.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("long")
+    # sketches skip empty text, so every value gets a first character
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("."), value), lg_k)).cast("long")
 
 
 def record_key(record: str | Column) -> Column:

@@ -63,7 +63,10 @@ def _with_variant_strings(data_type: T.DataType) -> T.DataType:
             [T.StructField(f.name, _with_variant_strings(f.dataType)) for f in data_type.fields]
         )
     if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(_with_variant_strings(data_type.elementType))
+        # records in a list are taken as text and parsed one by one, so that
+        # an entry of another kind does not cost the whole list
+        records = isinstance(data_type.elementType, T.StructType)
+        return T.ArrayType(T.StringType() if records else _with_variant_strings(data_type.elementType))
     return data_type
 
 
@@ -89,7 +92,11 @@ def _strict(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StructType):
         fields = [_strict(value.getField(f.name), f.dataType).alias(f.name) for f in data_type.fields]
         return F.when(value.isNotNull(), F.struct(*fields))
-    if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, (T.StructType, T.StringType)):
+    if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.StructType):
+        entry = data_type.elementType
+        read = lambda x: F.when(x.startswith("{"), _strict(F.from_json(x, _with_variant_strings(entry)), entry))
+        return F.transform(value, read)
+    if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.StringType):
         return F.transform(value, lambda x: _strict(x, data_type.elementType))
     return value
 
@@ -108,12 +115,26 @@ CONFORMED_COLUMNS = [
 ]
 
 
+# Strict JSON: neither single quotes nor NaN; a text that breaks it is kept in _bad.
+_SYNTAX_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_bad",
+}
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (valid syntax, object at the
-    top, nothing but white space after it)."""
-    return F.coalesce(
-        F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*\z"), F.lit(False)
-    )
+    """True when the text is exactly one JSON object: an object at the top,
+    valid to the last character, with nothing beside it.
+
+    The keys are readable only if the text starts with an object. As the only
+    element of a list it must count as one, and as the first of two as two,
+    so nothing can follow it or close the list early."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    checked = F.from_json(text, "_none variant, _bad string", _SYNTAX_OPTIONS)
+    good = F.json_object_keys(text).isNotNull() & alone & followed & checked["_bad"].isNull()
+    return F.coalesce(good, F.lit(False))
 
 
 def iso_timestamp(text: Column) -> Column:
@@ -137,7 +158,7 @@ def conform_fixed(lines: DataFrame) -> DataFrame:
 
     String fields are read as ``VARIANT`` so their JSON kind is known: only
     JSON strings are kept. ``repo`` and ``org`` also keep objects, as their
-    source text; only the rare lines holding such an object pass through
+    source text; only the lines holding such an object pass through
     the Python span helper."""
     text = F.col("text")
     parsed = good_lines(lines).select(
@@ -146,7 +167,11 @@ def conform_fixed(lines: DataFrame) -> DataFrame:
         "text",
         F.from_json(text, EVENT_JSON_KINDS).alias("e"),
     )
-    is_object = {k: _kind(F.col(f"e.{k}")).startswith("OBJECT") for k in OPAQUE_TEXT_KEYS}
+    # an object that repeats a key is no valid VARIANT, but its text is kept all the same
+    is_object = {
+        k: F.coalesce(_kind(F.col(f"e.{k}")).startswith("OBJECT"), F.get_json_object("text", f"$.{k}").startswith("{"))
+        for k in OPAQUE_TEXT_KEYS
+    }
     any_object = F.coalesce(is_object["repo"] | is_object["org"], F.lit(False))
     exact = member_text_udf(OPAQUE_TEXT_KEYS)(F.when(any_object, text))
     fields = {f.name: f.dataType for f in schemas.EVENT.fields}

@@ -34,6 +34,7 @@ import os
 from contextlib import contextmanager
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -236,10 +237,16 @@ def start_tag_count_stream(
 
 
 def read_tag_counts(spark: SparkSession, output: str) -> DataFrame:
-    """All rows written by the per-file tag count job."""
-    return spark.read.parquet(os.path.join(output, "counts")).select(
-        "file", "tag", "batch_count", "total_count"
-    )
+    """All rows written by the per-file tag count job; none if no line was
+    good so far."""
+    schema = "file string, tag int, batch_count bigint, total_count bigint"
+    try:
+        written = spark.read.parquet(os.path.join(output, "counts"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return written.select("file", "tag", "batch_count", "total_count")
 
 
 def start_bad_line_stream(
@@ -301,7 +308,7 @@ def latest_per_key(spark: SparkSession, output: str, keys: list[str], values: li
     updates = spark.read.parquet(output)
     return (
         updates.groupBy(*keys)
-        .agg(F.max_by(F.struct(*values), "batch").alias("_latest"))
+        .agg(F.max_by(F.struct(*values), F.col("batch").cast("bigint")).alias("_latest"))
         .select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
     )
 
