@@ -51,7 +51,7 @@ def pack(ids: np.ndarray, percentile: float = PERCENTILE) -> tuple[bytes, np.nda
 def unpack(blocks: bytes, starts: np.ndarray, first: int = 0, last: int | None = None) -> np.ndarray:
     """The ids of blocks ``first`` to ``last`` (exclusive)."""
     out = [np.zeros(0, np.uint32)]
-    for at in starts[first : len(starts) - 1 if last is None else last].tolist():
+    for at in starts[:-1][first:last].tolist():
         low, count, outliers, width = np.frombuffer(blocks, HEADER, 1, at)[0].tolist()
         at += HEADER.itemsize
         size = -(-count * width // 8)
