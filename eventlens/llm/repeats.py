@@ -50,7 +50,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         raise ValueError(f"length must be at least {PERIOD}")
     anchor = length - PERIOD + 1
     texts = docs.select("doc_id", "text")
-    buckets = 2 * task_count(docs)
+    buckets = task_count(docs)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
