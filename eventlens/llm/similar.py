@@ -12,12 +12,14 @@ therefore returns classes that no link leaves: first each band's members are
 compared with one of them only, the one that shares bands with most others
 (most likely the text they were copied from), which settles tight groups; then,
 in bands whose members still belong to different classes, every pair across
-classes is compared, in blocks.
+classes is compared, in blocks. Blocks carry the shingle sets, so that
+the many pairs just below the threshold in a large group never leave them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from math import comb
 
 import numpy as np
@@ -38,11 +40,14 @@ BANDS, ROWS = 32, 5
 VALUES = BANDS * ROWS
 STRETCH = 32
 TOLERANCE = 1e-5
+# Documents and shingles of a block, so that a pair of blocks fits one task.
 BLOCK_ROWS = 4096
+BLOCK_SHINGLES = 1 << 22
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, VALUES, dtype=np.uint64) | np.uint64(1)
 
 
+@lru_cache
 def needed_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> dict[int, int]:
     """For each number n of compared values, the fewest equal ones with which
     P(similarity >= threshold), under a uniform prior, is at least
@@ -112,11 +117,11 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _alive(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _alive(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
     """Which pairs of signature rows survive the stretch-wise comparison."""
     left = np.arange(len(a))
     equal = np.zeros(len(a), np.int64)
-    for n, need in needed_matches().items():
+    for n, need in needed_matches(threshold).items():
         equal = equal + (a[left, n - STRETCH : n] == b[left, n - STRETCH : n]).sum(1)
         keep = equal >= need
         left, equal = left[keep], equal[keep]
@@ -127,43 +132,77 @@ def _values(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, VALUES)
 
 
-def _prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            left = _alive(_values(batch.column("of_a")), _values(batch.column("of_b")))
-            yield batch.select(["a", "b"]).take(pa.array(left))
-
-
-def _across(block: pa.Table) -> pa.Table:
-    """Surviving pairs between classes among the rows of one block pair."""
-    values = _values(block.column("signature"))
-    ids, classes = block.column("doc_id").to_numpy(), block.column("class_id").to_numpy()
-    kinds, inverse, sizes = np.unique(classes, return_inverse=True, return_counts=True)
-    rest = np.flatnonzero(inverse != np.argmax(sizes))  # one end of each pair is outside the largest class
-    number = block.column("number")[0].as_py()
-    found = [np.zeros((0, 2), np.int64)]
-    first, need = values[:, :STRETCH], needed_matches()[STRETCH]
-    for at in range(0, len(rest), 64):
-        some = rest[at : at + 64]
-        equal = np.zeros((len(some), len(ids)), np.uint8)
-        for k in range(STRETCH):
-            equal += first[some, k][:, None] == first[None, :, k]
-        i, j = np.nonzero((equal >= need) & (inverse[some][:, None] != inverse[None, :]))
-        left = _alive(values[some[i]], values[j])
-        # a pair is reported by the first band that it shares
-        shared = (values[some[i[left]]] == values[j[left]]).reshape(-1, BANDS, ROWS).all(2)
-        left = left[shared.argmax(1) == number]
-        found.append(np.column_stack([ids[some[i[left]]], ids[j[left]]]))
-    pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+def _prune(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                left = _alive(_values(batch.column("of_a")), _values(batch.column("of_b")), threshold)
+                yield batch.select(["a", "b"]).take(pa.array(left))
+
+    return run
+
+
+def _close(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs (a, b) of sorted sets, in order of a, reach the threshold.
+    A hundredth below it also passes, since the short hashes may collide."""
+    keep = np.zeros(len(a), bool)
+    edges = np.flatnonzero(np.diff(a, prepend=-1, append=-1))
+    for start, stop in zip(edges, edges[1:]):
+        own, others = sets[a[start]], [sets[k] for k in b[start:stop]]
+        sizes = np.array([len(x) for x in others])
+        flat = np.concatenate(others)
+        hit = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
+        common = np.add.reduceat(hit, np.cumsum(sizes) - sizes, dtype=np.int64)
+        keep[start:stop] = common >= (threshold - 0.01) * (len(own) + sizes - common)
+    return keep
+
+
+def _across(threshold: float) -> Callable[[pa.Table], pa.Table]:
+    """Close pairs between classes among the rows of one pair of blocks."""
+
+    def run(block: pa.Table) -> pa.Table:
+        values = _values(block.column("signature"))
+        sets = [np.frombuffer(x.as_buffer(), "<u4") for x in block.column("short")]
+        ids, classes = block.column("doc_id").to_numpy(), block.column("class_id").to_numpy()
+        _, inverse, sizes = np.unique(classes, return_inverse=True, return_counts=True)
+        rest = np.flatnonzero(inverse != np.argmax(sizes))  # one end of each pair is outside the largest class
+        number = block.column("number")[0].as_py()
+        found = [np.zeros((0, 2), np.int64)]
+        first, need = values[:, :STRETCH], needed_matches(threshold)[STRETCH]
+        for at in range(0, len(rest), 64):
+            some = rest[at : at + 64]
+            equal = np.zeros((len(some), len(ids)), np.uint8)
+            for k in range(STRETCH):
+                equal += first[some, k][:, None] == first[None, :, k]
+            # two documents outside the largest class meet once
+            once = (inverse[None, :] == np.argmax(sizes)) | (some[:, None] < np.arange(len(ids))[None, :])
+            i, j = np.nonzero((equal >= need) & once & (inverse[some][:, None] != inverse[None, :]))
+            left = _alive(values[some[i]], values[j], threshold)
+            # a pair is judged in the first band that it shares
+            shared = (values[some[i[left]]] == values[j[left]]).reshape(-1, BANDS, ROWS).all(2)
+            left = left[shared.argmax(1) == number]
+            left = left[_close(sets, some[i[left]], j[left], threshold)]
+            found.append(np.column_stack([ids[some[i[left]]], ids[j[left]]]))
+        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return run
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted shingle hashes of each text, whole and cut to 32 bits."""
     for batch in batches:
         for part in text_slices(batch):
             hashes, bounds = shingles(part.column("text"))
-            lists = [np.unique(hashes[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(lists, pa.binary())], ["doc_id", "shingles"])
+            sets = [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
+            short = [np.unique((x >> np.uint64(32)).astype("<u4")) for x in sets]
+            columns = [
+                part.column("doc_id"),
+                pa.array([x.tobytes() for x in sets], pa.binary()),
+                pa.array([x.tobytes() for x in short], pa.binary()),
+                pa.array([len(x) for x in short], pa.int64()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "shingles", "short", "n_shingles"])
 
 
 def _verify(threshold: float):
@@ -210,27 +249,35 @@ def similar_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     bands = stored(bands.join(leaders, "band").select("band", "number", "doc_id", "leader"), "bands")
     signatures = sketches.select("doc_id", "signature")
 
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = stored(pairs, f"{name}_pairs")
-        ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    def shingle_sets(ids: DataFrame, name: str) -> DataFrame:
         # the ids grow with the corpus, so they are never broadcast
-        sets = stored(texts.join(ends.hint("merge"), "doc_id", "left_semi").mapInArrow(_sets, "doc_id bigint, shingles binary"), f"{name}_sets")
+        some = texts.join(ids.distinct().hint("merge"), "doc_id", "left_semi")
+        return stored(some.mapInArrow(_sets, "doc_id bigint, shingles binary, short binary, n_shingles bigint"), name)
+
+    def verified(pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+        sets = sets.select("doc_id", "shingles")
         full = pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
-        return stored(full.mapInArrow(_verify(threshold), "a bigint, b bigint"), f"{name}_links")
+        return stored(full.mapInArrow(_verify(threshold), "a bigint, b bigint"), name)
 
     pairs = bands.where("doc_id <> leader").select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct()
     pairs = pairs.join(signatures.toDF("a", "of_a"), "a").join(signatures.toDF("b", "of_b"), "b")
-    links = verified(pairs.select("a", "b", "of_a", "of_b").mapInArrow(_prune, "a bigint, b bigint"), "first")
+    pairs = stored(pairs.select("a", "b", "of_a", "of_b").mapInArrow(_prune(threshold), "a bigint, b bigint"), "led_pairs")
+    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
+    links = verified(pairs, shingle_sets(ends, "led_sets"), "led_links")
 
     classes = components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("class_id"))
     placed = bands.join(classes, "doc_id", "left").select("band", "number", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
-    open_bands = placed.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.count("*").alias("members"))
-    open_bands = open_bands.where("low < high").select("band", F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("blocks"))
+    mixed = placed.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high").select("band")
+    placed = stored(placed.join(mixed, "band"), "mixed_bands")
+    sets = shingle_sets(placed.select("doc_id"), "mixed_sets")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    blocks = placed.join(sets.select("doc_id", "n_shingles"), "doc_id").groupBy("band").agg(blocks.alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    rows = placed.join(open_bands, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = placed.join(blocks, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "number", "doc_id", "class_id")
-    across = rows.join(signatures, "doc_id").groupBy("band", "i", "j").applyInArrow(_across, "a bigint, b bigint").distinct()
-    links = links.union(verified(across, "second")).distinct()
+    rows = rows.join(signatures, "doc_id").join(sets.select("doc_id", "short"), "doc_id")
+    across = stored(rows.groupBy("band", "i", "j").applyInArrow(_across(threshold), "a bigint, b bigint").distinct(), "mixed_pairs")
+    links = links.union(verified(across, sets, "mixed_links")).distinct()
 
     final = components(links).select(F.col("node").alias("first"), F.col("component").alias("class_id"))
     degrees = links.select(F.col("a").alias("first")).union(links.select("b")).groupBy("first").agg(F.count("*").alias("degree"))
