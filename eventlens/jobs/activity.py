@@ -215,3 +215,15 @@ def truncated_commit_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.hourly_event_counts(read_repo_events(spark, tables_dir))
+
+
+def event_extremes_actor_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.event_extremes_actor_id(read_repo_events(spark, tables_dir))
+
+
+def commit_authors_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.commit_authors_normalized(read_repo_events(spark, tables_dir))
+
+
+def actor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.actor_sessions(read_repo_events(spark, tables_dir))

@@ -9,10 +9,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.plans import activity
+from eventlens.plans import activity, arrivals, catalog
 from eventlens.sources import catalog as catalog_source
 from eventlens.sources import event_json
-from eventlens.sources.tables import read_event_lines, read_repo_events
+from eventlens.sources.tables import read_catalog_table, read_event_lines, read_repo_events
 from eventlens.workspace import run_dir
 
 
@@ -43,14 +43,28 @@ def quarantine_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_json.quarantine(read_event_lines(spark, tables_dir))
 
 
+def late_event_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late events per hour of arrival, to size a watermark."""
+    return arrivals.late_event_share(read_event_lines(spark, tables_dir))
+
+
 def dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the deduplicated nested event table (one row per id, all
-    columns) and return per id the number of copies with one copy's type,
+    """Write the deduplicated nested event table (one row per id, all columns
+    and the number of copies) and return from it each id's copies, type,
     repository and time."""
-    events = read_repo_events(spark, tables_dir)
     out = os.path.join(run_dir(spark, "dedupe_events"), "events")
-    activity.deduplicated_events(events).write.parquet(out)
-    return activity.dedupe_events(events)
+    activity.deduplicated_events(read_repo_events(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out).select("id", "copies", "type", "repo", "created_at")
+
+
+def book_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one nested JSON document per book, one per line, and return the
+    documents as read back."""
+    tables = [read_catalog_table(spark, tables_dir, name) for name in ("authors", "publishers", "books", "films")]
+    documents = catalog.book_documents(*tables)
+    out = os.path.join(run_dir(spark, "book_documents"), "books")
+    documents.write.option("ignoreNullFields", "false").json(out)
+    return spark.read.schema(documents.schema).json(out)
 
 
 def catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:

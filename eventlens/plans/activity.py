@@ -18,10 +18,11 @@ Conventions
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import commit_count, second_of_minute
+from eventlens.functions.names import folded_text_udf
 from eventlens.operators import (
     approx_distinct,
     count_by,
@@ -226,6 +227,26 @@ def event_extremes_second_repo_actor(ev: DataFrame) -> DataFrame:
     return _event_extremes(ev, ["second", "repo", "actor"])
 
 
+def event_extremes_actor_id(ev: DataFrame) -> DataFrame:
+    """Most and fewest events per account id, so renamed logins count as one:
+    a row each for groups by id, by second and id, and by second, repository
+    and id.
+
+    The finest groups are counted once; the others are sums over them."""
+    finest = ["second", "repo", "actor_id"]
+    groups = count_by(with_second(ev).withColumn("actor_id", F.col("actor.id")), finest)
+
+    def row(name: str, keys: list[str]) -> DataFrame:
+        found = extremes(sum_by(groups, keys, F.col("events"), "events"), "events", "events")
+        return found.select(F.lit(name).alias("grouped_by"), "*")
+
+    return (
+        row("actor_id", ["actor_id"])
+        .union(row("second_actor_id", ["second", "actor_id"]))
+        .union(row("second_repo_actor_id", finest))
+    )
+
+
 # ------------------------------------------------------------ commit sums
 
 
@@ -421,27 +442,56 @@ def actor_renames(ev: DataFrame) -> DataFrame:
     )
 
 
-def deduplicated_events(ev: DataFrame) -> DataFrame:
-    """One full event row per id; when copies differ, the smallest row in
-    Spark's ordering is kept, so reruns give the same table."""
-    cols = ev.columns
+def commit_authors_normalized(ev: DataFrame) -> DataFrame:
+    """Commit authors after case folding, trimming and Unicode normalisation,
+    each with its number of exact spellings. Null authors are left out.
+
+    Only distinct spellings are normalised and shuffled."""
+    spellings = distinct_commit_authors(ev).filter(F.col("author").isNotNull())
+    return count_by(spellings.select(folded_text_udf()("author").alias("author")), ["author"], "spellings")
+
+
+SESSION_GAP_MINUTES = 30
+
+
+def actor_sessions(ev: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Sessions of work per account id: a session ends where more than
+    ``gap_minutes`` pass until the account's next event. Per session its first
+    and last time, distinct event ids and distinct repositories. Events
+    without an account id or a time are left out.
+
+    Events of one account in the same slot of ``gap_minutes`` always belong
+    together, so only one row per account and slot is put in order: a very
+    busy account sorts its slots, not its events."""
+    gap = gap_minutes * 60_000_000
+    rows = ev.select(F.col("actor.id").alias("actor_id"), "created_at", "id", "repo").dropna(subset=["actor_id", "created_at"])
+    rows = rows.withColumn("slot", F.floor(F.unix_micros("created_at") / F.lit(gap)))
+    slots = rows.groupBy("actor_id", "slot").agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"))
+    in_order = Window.partitionBy("actor_id").orderBy("slot")
+    idle = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    starts = slots.withColumn("start", F.when(F.coalesce(idle > gap, F.lit(True)), F.col("first")))
+    placed = starts.select("actor_id", "slot", F.last("start", ignorenulls=True).over(in_order).alias("started_at"))
     return (
-        ev.groupBy("id")
-        .agg(F.min(F.struct(*cols)).alias("_row"))
-        .select([F.col(f"_row.{c}").alias(c) for c in cols])
+        rows.join(placed, ["actor_id", "slot"])
+        .groupBy("actor_id", "started_at")
+        .agg(
+            F.max("created_at").alias("ended_at"),
+            F.count_distinct("id").alias("events"),
+            F.count_distinct("repo").alias("repos"),
+        )
     )
 
 
-def dedupe_events(ev: DataFrame) -> DataFrame:
-    """One row per distinct id: its number of copies and the type,
-    repository and time of one of them (all from the same copy)."""
+def deduplicated_events(ev: DataFrame) -> DataFrame:
+    """One full event row per id with its number of ``copies``; when copies
+    differ, the smallest row in Spark's ordering is kept, so reruns give the
+    same table. Copies are merged before the shuffle, so an event delivered
+    very often costs one row per task."""
+    cols = ev.columns
     return (
         ev.groupBy("id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min(F.struct("type", "repo", "created_at")).alias("_one"),
-        )
-        .select("id", "copies", "_one.type", "_one.repo", "_one.created_at")
+        .agg(F.min(F.struct(*cols)).alias("_row"), F.count(F.lit(1)).alias("copies"))
+        .select(*[F.col(f"_row.{c}").alias(c) for c in cols], "copies")
     )
 
 

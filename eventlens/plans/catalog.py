@@ -171,6 +171,29 @@ def films_per_author(authors: DataFrame, books: DataFrame, films: DataFrame) ->
     )
 
 
+def book_documents(
+    authors: DataFrame, publishers: DataFrame, books: DataFrame, films: DataFrame
+) -> DataFrame:
+    """One nested document per book with its author, its publisher and its
+    films by id. A missing author or publisher is null; a book without films
+    has an empty list."""
+
+    def record(table: DataFrame, name: str, columns: list[str]) -> DataFrame:
+        return table.select(F.col("id").alias(f"{name}_id"), F.struct(*columns).alias(name))
+
+    film = F.struct("id", "title", "director", "minutes", "release_year")
+    adapted = films.groupBy(F.col("book_id").alias("id")).agg(F.array_sort(F.collect_list(film)).alias("films"))
+    return (
+        books.join(record(authors, "author", ["id", "first_name", "last_name", "birth_year", "birthplace"]), "author_id", "left")
+        .join(record(publishers, "publisher", ["id", "name", "city"]), "publisher_id", "left")
+        .join(adapted, "id", "left")
+        .select(
+            "id", "title", "pages", "publication_year", "author", "publisher",
+            F.coalesce("films", F.array().cast(adapted.schema["films"].dataType)).alias("films"),
+        )
+    )
+
+
 def orphan_references(
     authors: DataFrame, publishers: DataFrame, books: DataFrame, films: DataFrame
 ) -> DataFrame:

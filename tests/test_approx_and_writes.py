@@ -43,10 +43,10 @@ def test_dedupe_writes_one_row_per_id_and_is_repeatable(spark, data_root, scratc
     first = sorted(map(tuple, spark.read.parquet(out).select("id", "type", "repo").collect()))
     activity.deduplicated_events(ev).write.mode("overwrite").parquet(out)
     again = spark.read.parquet(out)
-    assert again.columns == ev.columns
+    assert again.columns == [*ev.columns, "copies"]
     assert again.count() == ev.select("id").distinct().count()
     assert sorted(map(tuple, again.select("id", "type", "repo").collect())) == first
-    copies = activity.dedupe_events(ev)
+    copies = activity.deduplicated_events(ev)
     assert copies.agg(F.sum("copies")).first()[0] == ev.count()
 
 
@@ -65,6 +65,6 @@ def test_dedupe_takes_all_values_from_one_copy(spark, data_root):
     copies = {}
     for r in ev.select("id", "type", "repo", "created_at").collect():
         copies.setdefault(r.id, []).append((r.type, r.repo, r.created_at))
-    for r in activity.dedupe_events(ev).collect():
+    for r in activity.deduplicated_events(ev).collect():
         assert r.copies == len(copies[r.id])
         assert (r.type, r.repo, r.created_at) in copies[r.id]
