@@ -16,10 +16,10 @@ Two readers bind the good lines to the fixed nested schema:
     dropped. ``repo`` and ``org`` keep a string's value or an object's text
     as written in the line.
 ``conform_inferred``
-    Lets each line describe itself (parsed to Spark's semi-structured
+    Lets each value describe itself (read as Spark's semi-structured
     ``VARIANT``), then binds fields to the fixed schema by name, converting a
     value of another kind when its text denotes a valid value of the target
-    type (``"42"`` to 42, ``"true"`` to true). Objects in ``repo``/``org``
+    type (``"42"`` to 42, ``"true"`` to true, but not 1.5 to 1 or 1 to true). Objects in ``repo``/``org``
     keep their JSON text, re-serialised.
 
 In both, ``created_at`` is ISO-8601 text: ``T`` or a space between date and
@@ -50,57 +50,70 @@ _JSON_FIELDS = [
     T.StructField("created_at", T.StringType()) if f.name == "created_at" else f
     for f in schemas.EVENT.fields
 ]
-EVENT_JSON = T.StructType(_JSON_FIELDS)
 
 
-def _with_variant_strings(data_type: T.DataType) -> T.DataType:
-    """The same shape with every string leaf read as ``VARIANT``, so the JSON
-    kind of each value can be checked after parsing."""
-    if isinstance(data_type, T.StringType):
-        return T.VariantType()
+def _with_variants(data_type: T.DataType, every: bool = False) -> T.DataType:
+    """The same shape with every string leaf (or ``every`` leaf) read as
+    ``VARIANT``, so the JSON kind of each value can be checked after
+    parsing."""
     if isinstance(data_type, T.StructType):
-        return T.StructType(
-            [T.StructField(f.name, _with_variant_strings(f.dataType)) for f in data_type.fields]
-        )
+        return T.StructType([T.StructField(f.name, _with_variants(f.dataType, every)) for f in data_type.fields])
     if isinstance(data_type, T.ArrayType):
         # records in a list are taken as text and parsed one by one, so that
         # an entry of another kind does not cost the whole list
         records = isinstance(data_type.elementType, T.StructType)
-        return T.ArrayType(T.StringType() if records else _with_variant_strings(data_type.elementType))
-    return data_type
+        return T.ArrayType(T.StringType() if records else _with_variants(data_type.elementType, every))
+    return T.VariantType() if every or isinstance(data_type, T.StringType) else data_type
 
 
-# Read schema of the fixed reader: the event schema with string leaves as
-# VARIANT, except created_at which is parsed from its text.
-EVENT_JSON_KINDS = T.StructType(
-    [
-        f if f.name == "created_at" else T.StructField(f.name, _with_variant_strings(f.dataType))
-        for f in _JSON_FIELDS
-    ]
-)
+def _read_schema(every: bool) -> T.StructType:
+    """The event schema with leaves as ``VARIANT``, except created_at, which is
+    parsed from its text."""
+    return T.StructType(
+        [f if f.name == "created_at" else T.StructField(f.name, _with_variants(f.dataType, every)) for f in _JSON_FIELDS]
+    )
+
+
+EVENT_JSON_KINDS = _read_schema(every=False)
+EVENT_JSON_VARIANTS = _read_schema(every=True)
 
 
 def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _strict(value: Column, data_type: T.DataType) -> Column:
-    """Back from the kind-preserving read to the fixed type: a string leaf
-    keeps only JSON strings, anything else becomes null."""
-    if isinstance(data_type, T.StringType):
-        return F.when(_kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
+def _bound(value: Column, data_type: T.DataType, convert: bool = False) -> Column:
+    """Back from the kind-preserving read to the fixed type. A string leaf
+    keeps only JSON strings, anything else becomes null; with ``convert``,
+    every leaf takes what its text denotes."""
     if isinstance(data_type, T.StructType):
-        fields = [_strict(value.getField(f.name), f.dataType).alias(f.name) for f in data_type.fields]
+        fields = [_bound(value.getField(f.name), f.dataType, convert).alias(f.name) for f in data_type.fields]
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.StructType):
         entry = data_type.elementType
-        read = lambda x: F.when(x.startswith("{"), _strict(F.from_json(x, _with_variant_strings(entry)), entry))
+        read = lambda x: F.when(x.startswith("{"), _bound(F.from_json(x, _with_variants(entry, convert)), entry, convert))
         return F.transform(value, read)
-    if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.StringType):
-        return F.transform(value, lambda x: _strict(x, data_type.elementType))
+    if isinstance(data_type, T.ArrayType) and (convert or isinstance(data_type.elementType, T.StringType)):
+        return F.transform(value, lambda x: _bound(x, data_type.elementType, convert))
+    if convert:
+        return _converted(value, data_type)
+    if isinstance(data_type, T.StringType):
+        return F.when(_kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
     return value
 
 
+def _converted(value: Column, data_type: T.DataType) -> Column:
+    """A leaf of any JSON kind as the fixed type: whole numbers only from
+    whole numbers or their text, booleans only from true and false."""
+    text = F.try_variant_get(value, "$", "string")
+    if isinstance(data_type, T.StringType):
+        return text
+    text = F.lower(F.trim(text))
+    if isinstance(data_type, T.BooleanType):
+        return F.when(text.isin("true", "false"), text == "true")
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast(data_type))
+
+
 CONFORMED_COLUMNS = [
     "file",
     "line_no",
@@ -178,44 +191,50 @@ def conform_fixed(lines: DataFrame) -> DataFrame:
 
     def opaque(key):
         value = F.col(f"e.{key}")
-        return F.when(is_object[key], exact[key]).otherwise(_strict(value, T.StringType()))
+        return F.when(is_object[key], exact[key]).otherwise(_bound(value, T.StringType()))
 
     return parsed.select(
         "file",
         "line_no",
-        _strict(F.col("e.id"), fields["id"]).alias("id"),
+        _bound(F.col("e.id"), fields["id"]).alias("id"),
         opaque("org").alias("org"),
-        _strict(F.col("e.actor"), fields["actor"]).alias("actor"),
+        _bound(F.col("e.actor"), fields["actor"]).alias("actor"),
         F.col("e.public").alias("publicField"),
-        _strict(F.col("e.type"), fields["type"]).alias("type"),
+        _bound(F.col("e.type"), fields["type"]).alias("type"),
         opaque("repo").alias("repo"),
-        _strict(F.col("e.payload"), fields["payload"]).alias("payload"),
+        _bound(F.col("e.payload"), fields["payload"]).alias("payload"),
         iso_timestamp(F.col("e.created_at")).alias("created_at"),
     )
 
 
 def conform_inferred(lines: DataFrame) -> DataFrame:
-    """Good lines read schema-on-read and bound to the fixed nested schema by
-    field name, with conversion of other kinds (see module notes).
+    """Good lines bound to the fixed nested schema by field name, with
+    conversion of other kinds (see module notes).
 
-    The variant-to-struct cast matches object keys to field names at every
-    level; a value that does not convert makes that field null, not the
-    record."""
+    Every leaf is read as ``VARIANT``; a value that does not convert makes that
+    field null, not the record. Of equal keys the last one counts."""
     parsed = good_lines(lines).select(
         "file",
         F.col("line_no").cast("long").alias("line_no"),
-        F.try_variant_get(F.try_parse_json("text"), "$", EVENT_JSON.simpleString()).alias("e"),
+        "text",
+        F.from_json("text", EVENT_JSON_VARIANTS).alias("e"),
     )
+    fields = {f.name: f.dataType for f in schemas.EVENT.fields}
+
+    def bound(key):
+        value = F.col(f"e.{key}")
+        if key in OPAQUE_TEXT_KEYS:
+            # an object that repeats a key is no valid VARIANT, but its text is kept all the same
+            source = F.get_json_object("text", f"$.{key}")
+            return F.coalesce(_converted(value, T.StringType()), F.when(source.startswith("{"), source)).alias(key)
+        return _bound(value, fields.get(key, T.BooleanType()), convert=True).alias(key)
+
     return parsed.select(
         "file",
         "line_no",
-        "e.id",
-        "e.org",
-        "e.actor",
-        F.col("e.public").alias("publicField"),
-        "e.type",
-        "e.repo",
-        "e.payload",
+        *[bound(key) for key in ("id", "org", "actor")],
+        bound("public").alias("publicField"),
+        *[bound(key) for key in ("type", "repo", "payload")],
         iso_timestamp(F.col("e.created_at")).alias("created_at"),
     )
 

@@ -37,6 +37,19 @@ def test_mixed_commit_lists_keep_their_length(spark):
     assert len(commits) == 3 and commits[0] is None and commits[2].sha == "c"
 
 
+def test_conversion_keeps_only_what_the_text_denotes(spark):
+    texts = [
+        '{"actor":{"id":1.5},"public":"yes"}',
+        '{"actor":{"id":true},"public":1}',
+        '{"actor":{"id":"42","id":"43"},"public":"true","extra":{"a":1,"a":2}}',
+        '{"repo":{"a":1,"a":2},"public":false,"payload":{"commits":[1,{"sha":"a","sha":"b"}]}}',
+    ]
+    rows = event_json.summary(event_json.conform_inferred(_lines(spark, texts))).orderBy("line_no").collect()
+    assert [r.actor_id for r in rows] == [None, None, 43, None]
+    assert [r.public_field for r in rows] == [None, None, True, False]
+    assert rows[3].repo.startswith("{") and rows[3].commit_count == 2
+
+
 def test_an_object_with_a_repeated_key_keeps_its_text(spark):
     rows = event_json.conform_fixed(_lines(spark, ['{"repo":{"a":1,"a":2},"org":"{x"}'])).collect()
     assert (rows[0].repo, rows[0].org) == ('{"a":1,"a":2}', "{x")
