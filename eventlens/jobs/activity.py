@@ -1,229 +1,83 @@
-"""Entry points for the activity analyses: each reads ``repo_events`` from a
-folder of Parquet tables and returns the analysis as a lazy DataFrame.
-
-The analyses themselves live in ``eventlens.plans.activity``; see there for
-what each computes.
+"""The activity analyses over stored tables: each takes ``(spark, tables_dir)``,
+reads ``repo_events`` there and returns the analysis of the same name in
+``eventlens.plans.activity`` as a lazy DataFrame.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.plans import activity
 from eventlens.sources.tables import read_repo_events
 
 
-def distinct_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.distinct_actors(read_repo_events(spark, tables_dir))
-
-
-def distinct_commit_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.distinct_commit_authors(read_repo_events(spark, tables_dir))
-
-
-def distinct_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.distinct_repos(read_repo_events(spark, tables_dir))
-
-
-def distinct_event_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.distinct_event_types(read_repo_events(spark, tables_dir))
-
-
-def count_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.count_actors(read_repo_events(spark, tables_dir))
-
-
-def count_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.count_repos(read_repo_events(spark, tables_dir))
-
-
-def count_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.count_commits(read_repo_events(spark, tables_dir))
-
-
-def commit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.commit_rows(read_repo_events(spark, tables_dir))
-
-
-def events_per_second(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.events_per_second(read_repo_events(spark, tables_dir))
-
-
-def event_extremes_second(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.event_extremes_second(read_repo_events(spark, tables_dir))
-
-
-def event_extremes_actor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.event_extremes_actor(read_repo_events(spark, tables_dir))
-
-
-def event_extremes_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.event_extremes_repo(read_repo_events(spark, tables_dir))
-
-
-def event_extremes_second_actor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.event_extremes_second_actor(read_repo_events(spark, tables_dir))
-
-
-def event_extremes_second_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.event_extremes_second_repo(read_repo_events(spark, tables_dir))
-
-
-def event_extremes_second_repo_actor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.event_extremes_second_repo_actor(read_repo_events(spark, tables_dir))
-
-
-def events_per_actor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.events_per_actor(read_repo_events(spark, tables_dir))
-
-
-def events_per_actor_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.events_per_actor_id(read_repo_events(spark, tables_dir))
-
-
-def events_per_type_actor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.events_per_type_actor(read_repo_events(spark, tables_dir))
-
-
-def events_per_type_actor_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.events_per_type_actor_repo(read_repo_events(spark, tables_dir))
-
-
-def events_per_type_actor_repo_second(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.events_per_type_actor_repo_second(read_repo_events(spark, tables_dir))
-
-
-def events_per_type_second_actor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.events_per_type_second_actor(read_repo_events(spark, tables_dir))
-
-
-def commits_per_actor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.commits_per_actor(read_repo_events(spark, tables_dir))
-
-
-def commits_per_type_actor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.commits_per_type_actor(read_repo_events(spark, tables_dir))
-
-
-def commit_event_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.commit_event_pairs(read_repo_events(spark, tables_dir))
-
-
-def window_count_type_actor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.window_count_type_actor(read_repo_events(spark, tables_dir))
-
-
-def window_count_type_actor_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.window_count_type_actor_repo(read_repo_events(spark, tables_dir))
-
-
-def window_count_type_actor_repo_second(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.window_count_type_actor_repo_second(read_repo_events(spark, tables_dir))
-
-
-def actors_per_second(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.actors_per_second(read_repo_events(spark, tables_dir))
-
-
-def actors_per_type_second(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.actors_per_type_second(read_repo_events(spark, tables_dir))
-
-
-def actors_per_repo_type_second(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.actors_per_repo_type_second(read_repo_events(spark, tables_dir))
-
-
-def actor_extremes_second(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.actor_extremes_second(read_repo_events(spark, tables_dir))
-
-
-def actor_extremes_second_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.actor_extremes_second_type(read_repo_events(spark, tables_dir))
-
-
-def actor_extremes_second_type_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.actor_extremes_second_type_repo(read_repo_events(spark, tables_dir))
-
-
-def top_actors_by_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.top_actors_by_events(read_repo_events(spark, tables_dir))
-
-
-def top_repos_by_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.top_repos_by_commits(read_repo_events(spark, tables_dir))
-
-
-def actor_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.actor_renames(read_repo_events(spark, tables_dir))
-
-
-def approx_count_actors_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.approx_count_actors_repos(read_repo_events(spark, tables_dir))
-
-
-def approx_actors_per_type_second(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.approx_actors_per_type_second(read_repo_events(spark, tables_dir))
-
-
-def commits_per_type_actor_event(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.commits_per_type_actor_event(read_repo_events(spark, tables_dir))
-
-
-def commits_per_type_actor_second(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.commits_per_type_actor_second(read_repo_events(spark, tables_dir))
-
-
-def commit_extremes_second(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.commit_extremes_second(read_repo_events(spark, tables_dir))
-
-
-def commit_extremes_actor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.commit_extremes_actor(read_repo_events(spark, tables_dir))
-
-
-def commit_extremes_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.commit_extremes_repo(read_repo_events(spark, tables_dir))
-
-
-def commit_extremes_second_actor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.commit_extremes_second_actor(read_repo_events(spark, tables_dir))
-
-
-def commit_extremes_second_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.commit_extremes_second_repo(read_repo_events(spark, tables_dir))
-
-
-def commit_extremes_second_repo_actor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.commit_extremes_second_repo_actor(read_repo_events(spark, tables_dir))
-
-
-def activity_headline_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.activity_headline_counts(read_repo_events(spark, tables_dir))
-
-
-def flatten_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.flatten_payload(read_repo_events(spark, tables_dir))
-
-
-def repo_case_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.repo_case_collisions(read_repo_events(spark, tables_dir))
-
-
-def truncated_commit_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.truncated_commit_lists(read_repo_events(spark, tables_dir))
-
-
-def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.hourly_event_counts(read_repo_events(spark, tables_dir))
-
-
-def event_extremes_actor_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.event_extremes_actor_id(read_repo_events(spark, tables_dir))
-
-
-def commit_authors_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.commit_authors_normalized(read_repo_events(spark, tables_dir))
-
-
-def actor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return activity.actor_sessions(read_repo_events(spark, tables_dir))
+def _stored(analysis: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return analysis(read_repo_events(spark, tables_dir))
+
+    job.__name__, job.__doc__ = analysis.__name__, analysis.__doc__
+    return job
+
+
+distinct_actors = _stored(activity.distinct_actors)
+distinct_commit_authors = _stored(activity.distinct_commit_authors)
+distinct_repos = _stored(activity.distinct_repos)
+distinct_event_types = _stored(activity.distinct_event_types)
+count_actors = _stored(activity.count_actors)
+count_repos = _stored(activity.count_repos)
+count_commits = _stored(activity.count_commits)
+activity_headline_counts = _stored(activity.activity_headline_counts)
+approx_count_actors_repos = _stored(activity.approx_count_actors_repos)
+
+commit_rows = _stored(activity.commit_rows)
+flatten_payload = _stored(activity.flatten_payload)
+
+events_per_second = _stored(activity.events_per_second)
+events_per_actor = _stored(activity.events_per_actor)
+events_per_actor_id = _stored(activity.events_per_actor_id)
+events_per_type_actor = _stored(activity.events_per_type_actor)
+events_per_type_actor_repo = _stored(activity.events_per_type_actor_repo)
+events_per_type_actor_repo_second = _stored(activity.events_per_type_actor_repo_second)
+events_per_type_second_actor = _stored(activity.events_per_type_second_actor)
+hourly_event_counts = _stored(activity.hourly_event_counts)
+window_count_type_actor = _stored(activity.window_count_type_actor)
+window_count_type_actor_repo = _stored(activity.window_count_type_actor_repo)
+window_count_type_actor_repo_second = _stored(activity.window_count_type_actor_repo_second)
+
+event_extremes_second = _stored(activity.event_extremes_second)
+event_extremes_actor = _stored(activity.event_extremes_actor)
+event_extremes_actor_id = _stored(activity.event_extremes_actor_id)
+event_extremes_repo = _stored(activity.event_extremes_repo)
+event_extremes_second_actor = _stored(activity.event_extremes_second_actor)
+event_extremes_second_repo = _stored(activity.event_extremes_second_repo)
+event_extremes_second_repo_actor = _stored(activity.event_extremes_second_repo_actor)
+
+commits_per_actor = _stored(activity.commits_per_actor)
+commits_per_type_actor = _stored(activity.commits_per_type_actor)
+commits_per_type_actor_event = _stored(activity.commits_per_type_actor_event)
+commits_per_type_actor_second = _stored(activity.commits_per_type_actor_second)
+commit_event_pairs = _stored(activity.commit_event_pairs)
+commit_extremes_second = _stored(activity.commit_extremes_second)
+commit_extremes_actor = _stored(activity.commit_extremes_actor)
+commit_extremes_repo = _stored(activity.commit_extremes_repo)
+commit_extremes_second_actor = _stored(activity.commit_extremes_second_actor)
+commit_extremes_second_repo = _stored(activity.commit_extremes_second_repo)
+commit_extremes_second_repo_actor = _stored(activity.commit_extremes_second_repo_actor)
+
+actors_per_second = _stored(activity.actors_per_second)
+actors_per_type_second = _stored(activity.actors_per_type_second)
+actors_per_repo_type_second = _stored(activity.actors_per_repo_type_second)
+approx_actors_per_type_second = _stored(activity.approx_actors_per_type_second)
+actor_extremes_second = _stored(activity.actor_extremes_second)
+actor_extremes_second_type = _stored(activity.actor_extremes_second_type)
+actor_extremes_second_type_repo = _stored(activity.actor_extremes_second_type_repo)
+
+top_actors_by_events = _stored(activity.top_actors_by_events)
+top_repos_by_commits = _stored(activity.top_repos_by_commits)
+actor_renames = _stored(activity.actor_renames)
+actor_sessions = _stored(activity.actor_sessions)
+commit_authors_normalized = _stored(activity.commit_authors_normalized)
+repo_case_collisions = _stored(activity.repo_case_collisions)
+truncated_commit_lists = _stored(activity.truncated_commit_lists)

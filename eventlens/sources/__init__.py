@@ -1,2 +1,2 @@
 """Readers and writers: stored Parquet tables, JSON event lines and files,
-whole-file line readers (batch and streaming) and the typed catalog."""
+numbered line readers (batch and streaming) and the typed catalog."""

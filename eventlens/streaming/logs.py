@@ -41,12 +41,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventlens.functions import log_fields, minute_of
-from eventlens.sources.files import stream_line_files
+from eventlens.sources.files import number_lines, stream_line_files
 
 TAG_COUNT_SCHEMA = "file STRING, tag INT, batch_count BIGINT, total_count BIGINT"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 TAG_TOTALS_STATE = "tags ARRAY<INT>, totals ARRAY<BIGINT>"
-TAG_BUCKETS = 64
+# Tags that share a state row: those equal but for their last 8 bits.
+TAG_BITS = 8
 
 
 @contextmanager
@@ -71,7 +72,7 @@ def state_partitions(spark: SparkSession, partitions: int | None):
 
 
 def parsed_log_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Streaming ``file, arrived_at, line_no, line`` rows with the parsed
+    """Streaming lines with their ``file`` and ``arrived_at`` and the parsed
     ``time, message, tag, good`` columns."""
     lines = stream_line_files(spark, source, "line", files_per_batch)
     return lines.withColumns(log_fields("line"))
@@ -143,22 +144,21 @@ def _bucket_updater():
     return update_bucket
 
 
-def tag_counts_with_totals_stream(parsed: DataFrame, buckets: int = TAG_BUCKETS) -> DataFrame:
+def tag_counts_with_totals_stream(parsed: DataFrame) -> DataFrame:
     """Streaming rows ``file, tag, batch_count, total_count`` for the tags of
     each batch, with running totals kept in the state store.
 
     Lines are first counted per (tag, file) inside each input partition by a
     stateless ``mapInPandas`` step, so the shuffle into the state update
     carries one row per tag and file per partition, never a hot tag's lines.
-    State is keyed by a hash bucket of the tag and holds that bucket's tags
-    with their totals, so each batch makes one vectorised call per bucket
-    touched rather than one per tag. ``buckets`` bounds the parallelism of
-    the state update; it is fixed by the first run of a checkpoint.
+    A state row holds the totals of up to 256 neighbouring tags, so each
+    batch makes one vectorised call per such range it touches rather than one
+    per tag, and the number of state rows, not their size, grows with the tags.
     """
     return (
         parsed.filter("good")
         .select(
-            F.pmod(F.xxhash64("tag"), F.lit(buckets)).alias("bucket"),
+            F.shiftright("tag", TAG_BITS).cast("bigint").alias("bucket"),
             "tag",
             "file",
             "arrived_at",
@@ -214,7 +214,6 @@ def start_tag_count_stream(
     trigger: dict | None = None,
     text_files: int = 1,
     partitions: int | None = None,
-    buckets: int = TAG_BUCKETS,
     text_prefix: str = "batch",
     text_suffix: str = "txt",
 ) -> StreamingQuery:
@@ -225,7 +224,7 @@ def start_tag_count_stream(
     Each batch's text lines go to ``<output>/text/<text_prefix>-<batch
     id>.<text_suffix>/`` in ``text_files`` part files; its rows go to
     ``<output>/counts/batch=<batch id>/``."""
-    counts = tag_counts_with_totals_stream(parsed_log_stream(spark, source), buckets)
+    counts = tag_counts_with_totals_stream(parsed_log_stream(spark, source))
     writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(tag_count_writer(output, text_files, text_prefix, text_suffix))
@@ -236,16 +235,20 @@ def start_tag_count_stream(
         return writer.start()
 
 
-def read_tag_counts(spark: SparkSession, output: str) -> DataFrame:
-    """All rows written by the per-file tag count job; none if no line was
-    good so far."""
-    schema = "file string, tag int, batch_count bigint, total_count bigint"
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a job has written below ``path``; no rows if it wrote nothing yet."""
     try:
-        written = spark.read.parquet(os.path.join(output, "counts"))
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
+
+
+def read_tag_counts(spark: SparkSession, output: str) -> DataFrame:
+    """All rows written by the per-file tag count job; none if no line was
+    good so far."""
+    written = read_written(spark, os.path.join(output, "counts"), TAG_COUNT_SCHEMA)
     return written.select("file", "tag", "batch_count", "total_count")
 
 
@@ -257,24 +260,31 @@ def start_bad_line_stream(
     trigger: dict | None = None,
     files_per_batch: int | None = 1,
 ) -> StreamingQuery:
-    """Append the lines that do not parse, with file and line number, to a
-    Parquet table (exactly once through the file sink's log). The job keeps
-    no state, so ``files_per_batch=None`` (every waiting file in one batch)
-    gives the same table with fewer batches."""
-    bad = (
-        parsed_log_stream(spark, source, files_per_batch)
-        .filter(~F.col("good"))
-        .select("file", "line_no", "line")
-    )
+    """Set the lines that do not parse aside, with file and line number, as
+    Parquet under ``<output>/batch=<id>``. The job keeps no state, so
+    ``files_per_batch=None`` (every waiting file in one batch) gives the same
+    rows with fewer batches."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = batch.withColumns(log_fields("line"))
+        bad = number_lines(parsed, keep=~F.col("good")).select("file", "line_no", "line")
+        bad.write.mode("overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
+
     return (
-        bad.writeStream.format("parquet")
-        .option("path", output)
+        stream_line_files(spark, source, "line", files_per_batch)
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
         .start()
     )
 
 
+def read_bad_lines(spark: SparkSession, output: str) -> DataFrame:
+    """All lines set aside so far."""
+    written = read_written(spark, output, "file STRING, line_no BIGINT, line STRING")
+    return written.select("file", "line_no", "line")
+
+
 def write_updates(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
