@@ -94,6 +94,26 @@ def test_commit_extremes_and_active_actors(ev):
     assert got == {5: 2, 7: 2, 59: 0}
 
 
+@pytest.mark.parametrize(
+    "analysis, most_and_fewest",
+    [
+        (activity.event_extremes_second_actor, (2, 1)),  # ada twice at :05
+        (activity.event_extremes_second_repo, (2, 1)),
+        (activity.event_extremes_second_repo_actor, (2, 1)),
+        (activity.commit_extremes_actor, (3, 0)),  # ada; ada2 has none
+        (activity.commit_extremes_repo, (3, 1)),
+        (activity.commit_extremes_second_actor, (3, 0)),
+        (activity.commit_extremes_second_repo, (3, 0)),
+        (activity.commit_extremes_second_repo_actor, (3, 0)),
+        (activity.actor_extremes_second, (2, 0)),  # only the null actor at :59
+        (activity.actor_extremes_second_type, (2, 0)),
+        (activity.actor_extremes_second_type_repo, (1, 0)),
+    ],
+)
+def test_extremes_of_finer_groups(ev, analysis, most_and_fewest):
+    assert _one(analysis(ev)) == most_and_fewest
+
+
 def test_headline_counts(ev):
     row = activity.activity_headline_counts(ev).collect()[0].asDict()
     assert row == {"events": 6, "actors": 4, "repos": 2, "types": 3, "commit_entries": 4, "commits": 3}
