@@ -4,9 +4,9 @@ Mail addresses, network addresses, card and phone numbers are found by
 pattern. Removing them is not enough where another word still points at them:
 how strongly a word reveals an entity is estimated over the whole corpus, as
 the information that the word gives about the entity (their pointwise mutual
-information) over all the information in it. Words near an entity that reach
-the disclosure threshold are returned as spans too, to be generalised or
-removed with it.
+information) over all the information in it. Words that reach the disclosure
+threshold are returned as spans too in documents with an entity, to be
+generalised or removed with it.
 
 Only DataFrame functions are used; no Python runs on the rows.
 """
@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.spans import SPAN, as_text, count_kind, find_spans, in_order, mask_spans
+from eventlens.llm.spans import SPAN, as_text, blank_spans, count_kind, find_spans, in_order, mask_spans
+from eventlens.workspace import run_dir
 
 KINDS = ["email", "ip", "card", "phone", "term"]
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -25,11 +26,9 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 WORD = r"(?<![\pL\pN])\pL{3,}+(?![\pN@])"
 
-# Characters on either side of an entity that count as near it.
-REACH = 60
-# An estimate from fewer documents means nothing.
-MIN_DOCUMENTS = 3
 DISCLOSURE = 0.8
+# Hash buckets by which words that disclose nothing are sorted out early.
+BUCKETS = 1 << 20
 MASK = "[PRIVATE]"
 
 
@@ -62,36 +61,47 @@ def base_spans(text: Column) -> Column:
     )
 
 
-def revealing_terms(found: DataFrame, disclosure: float = DISCLOSURE, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Spans of the words that disclose a nearby entity: doc_id and terms.
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower))
 
-    ``found`` has doc_id, text and private (spans). An entity is a distinct
-    value. Documents are counted: with the word, with the entity, and with
-    both near each other.
+
+def revealing_terms(found: DataFrame, texts: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
+    """The words (``term``, in lower case) that disclose an entity.
+
+    ``found`` has doc_id, private (spans) and, where there are any, the words
+    around them; ``texts`` has the text of every document. An entity is a
+    distinct value. Documents are counted: with the word, with the entity, and
+    with both. The share of a word's documents that hold the entity is
+    estimated as if one more document had the word, and the entity as often as
+    any document has. So a few documents are enough for words that hardly occur
+    elsewhere, but not in a corpus too small to tell.
     """
-    total = F.lit(found.count())
-    near = found.where(F.size("private") > 0).select("doc_id", "text", F.explode("private").alias("at")).select(
-        "doc_id",
-        F.col("at.hit").alias("entity"),
-        F.greatest(F.col("at.start") - REACH, F.lit(0)).alias("offset"),
-        F.length("text").alias("size"),
-        "at",
-        F.substring("text", F.greatest(F.col("at.start") - REACH, F.lit(0)).cast("int") + 1, (F.col("at.end") - F.col("at.start")).cast("int") + 2 * REACH).alias("around"),
-    )
-    terms = near.select("doc_id", "entity", "at", "offset", "size", F.length("around").alias("width"), F.explode(find_spans(F.col("around"), "term", WORD)).alias("word"))
-    # a word at the edge may be cut
-    terms = terms.where("(word.start > 0 or offset = 0) and (word.end < width or offset + width = size)").select(
-        "doc_id", "entity", "at", F.lower("word.hit").alias("term"), (F.col("word.start") + F.col("offset")).alias("start"), (F.col("word.end") + F.col("offset")).alias("end")
-    )
-    terms = terms.where("end <= at.start or start >= at.end")
-    pairs = terms.groupBy("entity", "term").agg(F.countDistinct("doc_id").alias("both")).where(F.col("both") >= min_documents)
-    entities = near.groupBy("entity").agg(F.countDistinct("doc_id").alias("with_entity"))
-    words = found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    words = words.groupBy("term").agg(F.count("*").alias("with_term"))
-    information = F.log(total * F.col("both") / (F.col("with_term") * F.col("with_entity")))
-    telling = pairs.join(entities, "entity").join(words, "term").where(information >= disclosure * F.log(total / F.col("with_entity")))
-    span = F.struct(F.lit("term").alias("kind"), "start", "end", F.col("term").alias("hit"))
-    return terms.join(telling, ["entity", "term"]).groupBy("doc_id").agg(F.collect_set(span).cast(SPAN).alias("terms"))
+    total = found.count()
+    holders = found.where(F.size("private") > 0).select("doc_id", F.explode(F.array_distinct(F.transform("private", lambda s: s["hit"]))).alias("entity"))
+    entities = holders.groupBy("entity").agg(F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("doc_id")).alias("place"))
+    # entities that stand in the same documents are disclosed by the same words
+    places = holders.join(entities.where(F.col("with_entity") < total), "entity").select("doc_id", "with_entity", "place").distinct()
+    pairs = places.join(found.select("doc_id", F.explode("words").alias("term")), "doc_id").groupBy("with_entity", "place", "term").agg(F.count("*").alias("both"))
+    share = F.col("with_entity") / F.lit(total)
+    # log(estimate / share) >= disclosure * log(1 / share), solved for the documents with the word
+    most = (F.col("both") + share) / F.pow(share, F.lit(1 - disclosure)) - 1
+    limits = pairs.groupBy("term").agg(F.max(most).alias("most"))
+    counts = texts.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    return limits.join(counts, "term").where("with_term <= most").select("term")
+
+
+def _term_spans(found: DataFrame, texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """doc_id and the spans of ``terms`` outside other private spans, in the
+    documents that have such."""
+    spellings = texts.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("spelling"))
+    bucket = lambda word: F.pmod(F.xxhash64(word), F.lit(BUCKETS))
+    # most words disclose nothing and need not be sent to the join
+    some = F.broadcast(terms.select(bucket(F.col("term")).alias("bucket")).distinct())
+    spellings = spellings.withColumn("term", F.lower("spelling")).withColumn("bucket", bucket(F.col("term"))).join(some, "bucket", "left_semi")
+    standing = spellings.join(terms.hint("merge"), "term").groupBy("doc_id").agg(F.array_join(F.collect_list("spelling"), "|").alias("any"))
+    pattern = F.concat(F.lit(r"(?<![\pL\pN])(?:"), "any", F.lit(r")(?![\pL\pN@])"))
+    placed = texts.join(standing.join(found.where(F.size("private") > 0).select("doc_id", "private"), "doc_id"), "doc_id")
+    return placed.select("doc_id", find_spans(blank_spans(F.col("text"), F.col("private")), "term", pattern).alias("terms"))
 
 
 def with_private(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
@@ -101,8 +111,15 @@ def with_private(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     Returns doc_id and private. Null and empty texts have none. ``doc_id``
     identifies a document; other columns are ignored.
     """
-    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("private", base_spans(F.col("text")))
-    joined = found.select("doc_id", "private").join(revealing_terms(found, disclosure), "doc_id", "left")
+    spark = docs.sparkSession
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    folder = run_dir(spark, "personal")
+    around = F.when(F.size("private") > 0, _words(blank_spans(F.col("text"), F.col("private"))))
+    texts.withColumn("private", base_spans(F.col("text"))).select("doc_id", "private", around.alias("words")).write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    revealing_terms(found, texts, disclosure).write.parquet(f"{folder}/terms")
+    terms = _term_spans(found, texts, spark.read.parquet(f"{folder}/terms"))
+    joined = found.select("doc_id", "private").join(terms, "doc_id", "left")
     return joined.select("doc_id", in_order(F.concat("private", F.coalesce("terms", F.array().cast(SPAN))), KINDS, start_first=False).alias("private"))
 
 

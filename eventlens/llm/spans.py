@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 SPAN = "array<struct<kind:string,start:bigint,end:bigint,hit:string>>"
 
 
-def find_spans(text: Column, kind: str, pattern: str, keep: Callable[[Column], Column] | None = None) -> Column:
+def find_spans(text: Column, kind: str, pattern: str | Column, keep: Callable[[Column], Column] | None = None) -> Column:
     """All leftmost, non-overlapping matches of ``pattern`` (which never
     matches an empty text) as structs of kind, start, end (code points, end
     exclusive) and hit. Matches for which ``keep`` is not true are dropped."""
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
+    pattern = F.lit(pattern)
+    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("hit"))
     zero = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPAN).alias("found"))
 
     def step(so_far: Column, piece: Column) -> Column:
@@ -61,3 +62,19 @@ def mask_spans(text: Column, spans: Column, mask: str) -> Column:
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
     joined = F.aggregate(ordered, zero, step, lambda x: F.concat(x["out"], F.substring(text, (x["at"] + 1).cast("int"), F.lit(2**31 - 1))))
     return F.when(F.size(spans) > 0, joined).otherwise(text)
+
+
+def blank_spans(text: Column, spans: Column) -> Column:
+    """``text`` with a space for every character that spans cover, so that all
+    others keep their places."""
+    zero = F.struct(F.lit("").alias("out"), F.lit(0).cast("bigint").alias("at"))
+
+    def step(so_far: Column, s: Column) -> Column:
+        at = so_far["at"]
+        before = F.substring(text, (at + 1).cast("int"), (s["start"] - at).cast("int"))
+        blank = F.repeat(F.lit(" "), (s["end"] - F.greatest(at, s["start"])).cast("int"))
+        return F.struct(F.concat(so_far["out"], before, blank).alias("out"), F.greatest(at, s["end"]).alias("at"))
+
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    joined = F.aggregate(ordered, zero, step, lambda x: F.concat(x["out"], F.substring(text, (x["at"] + 1).cast("int"), F.lit(2**31 - 1))))
+    return F.when(F.size(spans) > 0, joined).otherwise(text)
