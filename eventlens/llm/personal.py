@@ -5,8 +5,8 @@ pattern. Removing them is not enough where another word still points at them:
 how strongly a word reveals an entity is estimated over the whole corpus, as
 the information that the word gives about the entity (their pointwise mutual
 information) over all the information in it. Words that reach the disclosure
-threshold are returned as spans too in documents with an entity, to be
-generalised or removed with it.
+threshold are returned as spans too, wherever they stand in any document, to be
+generalised or removed with the entity.
 
 Only DataFrame functions are used; no Python runs on the rows.
 """
@@ -91,8 +91,8 @@ def revealing_terms(found: DataFrame, texts: DataFrame, disclosure: float = DISC
 
 
 def _term_spans(found: DataFrame, texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """doc_id and the spans of ``terms`` outside other private spans, in the
-    documents that have such."""
+    """doc_id and the spans of ``terms`` outside other private spans, for all
+    documents that have any."""
     spellings = texts.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("spelling"))
     bucket = lambda word: F.pmod(F.xxhash64(word), F.lit(BUCKETS))
     # most words disclose nothing and need not be sent to the join
@@ -100,7 +100,7 @@ def _term_spans(found: DataFrame, texts: DataFrame, terms: DataFrame) -> DataFra
     spellings = spellings.withColumn("term", F.lower("spelling")).withColumn("bucket", bucket(F.col("term"))).join(some, "bucket", "left_semi")
     standing = spellings.join(terms.hint("merge"), "term").groupBy("doc_id").agg(F.array_join(F.collect_list("spelling"), "|").alias("any"))
     pattern = F.concat(F.lit(r"(?<![\pL\pN])(?:"), "any", F.lit(r")(?![\pL\pN@])"))
-    placed = texts.join(standing.join(found.where(F.size("private") > 0).select("doc_id", "private"), "doc_id"), "doc_id")
+    placed = texts.join(standing.join(found.select("doc_id", "private"), "doc_id"), "doc_id")
     return placed.select("doc_id", find_spans(blank_spans(F.col("text"), F.col("private")), "term", pattern).alias("terms"))
 
 
