@@ -14,6 +14,8 @@ compared with one of them only, the one that shares bands with most others
 in bands whose members still belong to different classes, every pair across
 classes is compared, in blocks. Blocks carry the shingle sets, so that
 the many pairs just below the threshold in a large group never leave them.
+Links are then counted between all texts of a class, also in blocks, which
+return one count per text.
 """
 
 from __future__ import annotations
@@ -43,6 +45,9 @@ TOLERANCE = 1e-5
 # Documents and shingles of a block, so that a pair of blocks fits one task.
 BLOCK_ROWS = 4096
 BLOCK_SHINGLES = 1 << 22
+# The same for counting, which holds a number for every pair of a block.
+COUNTED_ROWS = 2048
+COUNTED_COLUMNS = 2048
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, VALUES, dtype=np.uint64) | np.uint64(1)
 
@@ -189,6 +194,40 @@ def _across(threshold: float) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
+def _count_links(threshold: float) -> Callable[[pa.Table], pa.Table]:
+    """For each text of one pair of blocks of a class, the documents of the
+    other block (or of its own, where both are the same) that are linked to it.
+    Common shingles of all pairs are the product of the texts' 0/1 rows."""
+
+    def run(block: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("shingles")]
+        sizes, documents = np.array([len(x) for x in sets]), block.column("n_copies").to_numpy()
+        own, i, j = (block.column(name).to_numpy() for name in ("own", "i", "j"))
+        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        flat = np.concatenate(sets)
+        order = np.argsort(flat)
+        _, counts = np.unique(flat[order], return_counts=True)
+        shared = counts > 1  # others add nothing to any pair
+        kept = np.repeat(shared, counts)
+        column, owner = np.repeat(np.cumsum(shared) - 1, counts)[kept], np.repeat(np.arange(len(sets)), sizes)[order][kept]
+        common = np.zeros((len(left), len(right)), np.float32)
+        for at in range(0, int(shared.sum()), COUNTED_COLUMNS):
+            a, b = np.searchsorted(column, [at, at + COUNTED_COLUMNS])
+            held = np.zeros((len(sets), column[b - 1] - at + 1), np.float32)
+            held[owner[a:b], column[a:b] - at] = 1
+            common += held[left] @ held[right].T
+        linked = common >= threshold * (sizes[left][:, None] + sizes[right] - common)
+        links = np.zeros(len(sets), np.int64)
+        if i[0] == j[0]:
+            np.fill_diagonal(linked, False)
+        else:
+            links[right] = documents[left] @ linked
+        links[left] = linked @ documents[right]
+        return pa.table({"first": block.column("doc_id"), "links": links})
+
+    return run
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sorted shingle hashes of each text, whole and cut to 32 bits."""
     for batch in batches:
@@ -223,7 +262,7 @@ def similar_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Class and link count of every document of ``docs`` (doc_id, text).
 
     Returns doc_id, class_id (the smallest doc_id of its class) and n_links:
-    the document's copies, plus the verified links found for its text. Two
+    the number of other documents of similarity ``threshold`` or more. Two
     documents of similarity ``threshold`` or more share a class, directly or
     through others. Texts that differ only in case are copies. Null and blank
     texts are alone; texts under five words are one shingle. ``doc_id``
@@ -259,28 +298,37 @@ def similar_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         full = pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
         return stored(full.mapInArrow(_verify(threshold), "a bigint, b bigint"), name)
 
+    def in_blocks(placed: DataFrame, key: str, sets: DataFrame, most_rows: int) -> DataFrame:
+        """Rows of each group dealt to pairs (i, j) of its blocks."""
+        blocks = F.ceil(F.greatest(F.count("*") / most_rows, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+        blocks = placed.join(sets.select("doc_id", "n_shingles"), "doc_id").groupBy(key).agg(blocks.alias("blocks"))
+        own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+        rows = placed.join(blocks, key).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        return rows.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("blocks", "other")
+
     pairs = bands.where("doc_id <> leader").select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct()
     pairs = pairs.join(signatures.toDF("a", "of_a"), "a").join(signatures.toDF("b", "of_b"), "b")
     pairs = stored(pairs.select("a", "b", "of_a", "of_b").mapInArrow(_prune(threshold), "a bigint, b bigint"), "led_pairs")
     ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
-    links = verified(pairs, shingle_sets(ends, "led_sets"), "led_links")
+    led_sets = shingle_sets(ends, "led_sets")
+    links = verified(pairs, led_sets, "led_links")
 
     classes = components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("class_id"))
     placed = bands.join(classes, "doc_id", "left").select("band", "number", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
     mixed = placed.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high").select("band")
     placed = stored(placed.join(mixed, "band"), "mixed_bands")
     sets = shingle_sets(placed.select("doc_id"), "mixed_sets")
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    blocks = placed.join(sets.select("doc_id", "n_shingles"), "doc_id").groupBy("band").agg(blocks.alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    rows = placed.join(blocks, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "number", "doc_id", "class_id")
+    rows = in_blocks(placed, "band", sets, BLOCK_ROWS).drop("own")
     rows = rows.join(signatures, "doc_id").join(sets.select("doc_id", "short"), "doc_id")
     across = stored(rows.groupBy("band", "i", "j").applyInArrow(_across(threshold), "a bigint, b bigint").distinct(), "mixed_pairs")
     links = links.union(verified(across, sets, "mixed_links")).distinct()
 
     final = components(links).select(F.col("node").alias("first"), F.col("component").alias("class_id"))
-    degrees = links.select(F.col("a").alias("first")).union(links.select("b")).groupBy("first").agg(F.count("*").alias("degree"))
+    members = copies.join(final, "first").select(F.col("first").alias("doc_id"), "class_id", "n_copies")
+    sets = led_sets.union(sets.join(led_sets.select("doc_id"), "doc_id", "left_anti"))
+    rows = in_blocks(members, "class_id", sets, COUNTED_ROWS).join(sets.select("doc_id", "shingles"), "doc_id")
+    counted = rows.groupBy("class_id", "i", "j").applyInArrow(_count_links(threshold), "first bigint, links bigint")
+    degrees = counted.groupBy("first").agg(F.sum("links").alias("degree"))
     found = copies.join(final, "first", "left").join(degrees, "first", "left")
     return sketches.select("doc_id", "copy").join(found, "copy", "left").select(
         "doc_id",

@@ -62,6 +62,24 @@ def test_classes_equal_brute_force(docs, texts):
     assert {r.doc_id: r.class_id for r in similar.similar_classes(docs).collect()} == dict(enumerate(root))
 
 
+@pytest.mark.parametrize("rows", [similar.COUNTED_ROWS, 4])
+def test_links_are_counted_between_all_near_copies(spark, monkeypatch, rows):
+    monkeypatch.setattr(similar, "COUNTED_ROWS", rows)
+    rng, made = random.Random(9), []
+    base = _words(rng, 120).split()
+    for i in range(20):
+        edited = list(base)
+        for at in rng.sample(range(120), i % 4):
+            edited[at] = f"changed{i}"
+        made.append(" ".join(edited))
+    sets = [_shingles(t) for t in made]
+    alike = lambda a, b: len(a & b) >= 0.8 * len(a | b)
+    expected = {i: sum(alike(a, b) for b in sets) - 1 for i, a in enumerate(sets)}
+    assert len(set(expected.values())) > 2
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string")
+    assert {r.doc_id: r.n_links for r in similar.similar_classes(docs).collect()} == expected
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (99, 99)], "a bigint, b bigint")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(41)} | {(99, 99), (100, 99)}
