@@ -3,8 +3,8 @@
 One interpolated Kneser-Ney model of four-character runs per language is
 learned from labelled texts. Only the longest runs are counted over the
 corpus: the lower orders of Kneser-Ney count distinct continuations, which
-follow from them. All orders are kept in sorted arrays of packed runs, one
-column per language. A text gets the language with the lowest cross-entropy
+follow from them. All orders are kept in sorted arrays of packed runs, apart
+for each language, so that a run costs memory only where it occurs. A text gets the language with the lowest cross-entropy
 per character; a text that even this language predicts hardly better than
 random letters is marked as rejected.
 """
@@ -24,9 +24,6 @@ from eventlens.llm.words import Words, text_slices
 
 ORDER = 4
 UNKNOWN = "und"
-# Bound of the model sent to the tasks: the most frequent (language, run)
-# rows. Runs beyond it are scored by the lower orders.
-MAX_RUNS = 2_000_000
 # Characters of evidence behind the reported score.
 EVIDENCE = 20
 _CHAR = np.uint64(16)
@@ -68,69 +65,64 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-class LanguageModels:
-    """Kneser-Ney models of several languages over shared sorted keys."""
+class LanguageModel:
+    """Kneser-Ney model of one language."""
 
-    def __init__(self, langs: list[str], lang: np.ndarray, runs: np.ndarray, counts: np.ndarray):
-        self.langs = langs
-        keys, place = np.unique(runs, return_inverse=True)
-        table = np.zeros((len(keys), len(langs)))
-        np.add.at(table, (place, lang), counts)
+    def __init__(self, runs: np.ndarray, counts: np.ndarray):
+        order = np.argsort(runs)
+        keys, counts = runs[order], counts[order]
         self.orders = []  # from the longest runs down to single characters
         for order in range(ORDER, 0, -1):
-            once, twice = (table == 1).sum(0), (table == 2).sum(0)
-            discount = np.clip(np.where(once > 0, once / np.maximum(once + 2 * twice, 1), 0.5), 0.1, 0.9)
-            contexts, of = np.unique(keys >> _CHAR, return_inverse=True)
-            total, kinds = np.zeros((2, len(contexts), len(langs)))
-            np.add.at(total, of, table)
-            np.add.at(kinds, of, table > 0)
-            self.orders.append((keys, table, discount, contexts, total, kinds))
-            shorter, of = np.unique(keys & np.uint64((1 << 16 * (order - 1)) - 1), return_inverse=True)
-            lower = np.zeros((len(shorter), len(langs)))
-            np.add.at(lower, of, table > 0)
-            keys, table = shorter, lower
-        self.limits = self._limits()
+            once, twice = int((counts == 1).sum()), int((counts == 2).sum())
+            discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
+            contexts, starts, kinds = np.unique(keys >> _CHAR, return_index=True, return_counts=True)
+            self.orders.append((keys, counts, discount, contexts, np.add.reduceat(counts, starts), kinds))
+            keys, counts = np.unique(keys & np.uint64((1 << 16 * (order - 1)) - 1), return_counts=True)
+        self.limit = self._limit()
 
     def probabilities(self, runs: np.ndarray, level: int = 0) -> np.ndarray:
-        """P(last character | those before) of packed runs, by language."""
+        """P(last character | those before) of packed runs."""
         if level == ORDER:
-            return np.full((len(runs), len(self.langs)), 1 / 4096)
-        keys, table, discount, contexts, total, kinds = self.orders[level]
+            return np.full(len(runs), 1 / 4096)
+        keys, counts, discount, contexts, total, kinds = self.orders[level]
         lower = self.probabilities(runs & np.uint64((1 << 16 * (ORDER - level - 1)) - 1), level + 1)
-        count = _looked_up(keys, table, runs)
+        count = _looked_up(keys, counts, runs)
         before = runs >> _CHAR
         n, types = _looked_up(contexts, total, before), _looked_up(contexts, kinds, before)
         return np.where(n > 0, (np.maximum(count - discount, 0) + discount * types * lower) / np.maximum(n, 1), lower)
 
-    def _limits(self) -> np.ndarray:
-        """Per language, the cross-entropy half way between the learned texts
-        and random letters of that language."""
-        keys, table = self.orders[0][:2]
-        if not len(keys):
-            return np.zeros(len(self.langs))
-        bits = -np.log2(self.probabilities(keys))
-        own = (bits * table).sum(0) / np.maximum(table.sum(0), 1)
-        rng, noise = np.random.default_rng(5), []
-        for i in range(len(self.langs)):
-            letters = self.orders[-1][0][self.orders[-1][1][:, i] > 0]
-            drawn = letters[rng.integers(0, len(letters), (5000, ORDER))]
-            packed = np.zeros(len(drawn), np.uint64)
-            for k in range(ORDER):
-                packed = packed << _CHAR | drawn[:, k]
-            noise.append(-np.log2(self.probabilities(packed)[:, i]).mean())
-        return (own + np.array(noise)) / 2
+    def _limit(self) -> float:
+        """The cross-entropy half way between the learned texts and random
+        letters of the language."""
+        keys, counts = self.orders[0][:2]
+        own = (-np.log2(self.probabilities(keys)) * counts).sum() / counts.sum()
+        letters = self.orders[-1][0]
+        drawn = letters[np.random.default_rng(5).integers(0, len(letters), (5000, ORDER))]
+        packed = np.zeros(len(drawn), np.uint64)
+        for k in range(ORDER):
+            packed = packed << _CHAR | drawn[:, k]
+        return (own - np.log2(self.probabilities(packed)).mean()) / 2
+
+
+class LanguageModels:
+    """Models of several languages, in the order of ``langs``."""
+
+    def __init__(self, langs: list[str], lang: np.ndarray, runs: np.ndarray, counts: np.ndarray):
+        self.langs = langs
+        self.models = [LanguageModel(runs[lang == i], counts[lang == i]) for i in range(len(langs))]
+        self.limits = np.array([m.limit for m in self.models])
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, score and rejection of every text."""
         words = _letters(texts)
         packed, owner, sizes = _runs(words.vocabulary)
         kinds, place = np.unique(packed, return_inverse=True)
-        bits = -np.log2(self.probabilities(kinds))
         rows, n = words.rows(), len(texts)
         length = np.bincount(rows, weights=sizes[words.codes], minlength=n)
         entropy = np.zeros((n, len(self.langs)))
         for i in range(len(self.langs)):
-            of_word = np.bincount(owner, weights=bits[place, i], minlength=len(sizes))
+            bits = -np.log2(self.models[i].probabilities(kinds))
+            of_word = np.bincount(owner, weights=bits[place], minlength=len(sizes))
             entropy[:, i] = np.bincount(rows, weights=of_word[words.codes], minlength=n) / np.maximum(length, 1)
         if not self.langs:
             return [UNKNOWN] * n, np.zeros(n), np.ones(n, bool)
@@ -142,24 +134,21 @@ class LanguageModels:
         return names, np.where(empty, 0.0, score), empty | (least > self.limits[best])
 
 
-def _looked_up(keys: np.ndarray, table: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    if not len(keys):
-        return np.zeros((len(wanted), table.shape[1]))
+def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return table[at] * (keys[at] == wanted)[:, None]
+    return values[at] * (keys[at] == wanted)
 
 
-def learn(labelled: DataFrame, max_runs: int = MAX_RUNS) -> LanguageModels:
-    """Models of every language in ``labelled`` (text, lang), counted over all
-    its rows. Rows with a null text or language teach nothing; without any
+def learn(labelled: DataFrame) -> LanguageModels:
+    """Models of every language in ``labelled`` (text, lang), from all runs of
+    all its rows. Rows with a null text or language teach nothing; without any
     labelled text there is no language to predict."""
     known = labelled.select("text", "lang").where("text is not null and lang is not null")
     counts = known.mapInArrow(_count_runs, "lang string, run bigint, n bigint").groupBy("lang", "run").agg(F.sum("n").alias("n"))
-    rows = counts.orderBy(F.desc("n"), "lang", "run").limit(max_runs).toArrow()
-    names = rows.column("lang").to_pylist()
-    langs = sorted(set(names))
-    index = {x: i for i, x in enumerate(langs)}
-    return LanguageModels(langs, np.array([index[x] for x in names], np.int64), rows.column("run").to_numpy().view(np.uint64), rows.column("n").to_numpy())
+    rows = counts.toArrow().combine_chunks()
+    names = pc.unique(rows.column("lang")).sort()
+    lang = pc.index_in(rows.column("lang"), names).to_numpy()
+    return LanguageModels(names.to_pylist(), lang, rows.column("run").to_numpy().view(np.uint64), rows.column("n").to_numpy())
 
 
 def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:

@@ -149,6 +149,15 @@ def test_languages_are_told_apart(spark):
     assert languages.identify(docs, languages.learn(docs.selectExpr("text", "null as lang").limit(0))).first().lang_pred == "und"
 
 
+def test_a_small_language_is_learned_beside_one_with_millions_of_runs(spark):
+    rng = random.Random(3)
+    large = ["".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(21_000)) for _ in range(100)]
+    small = "kalomitu lokamitu tumikalo"
+    models = languages.learn(spark.createDataFrame([*(("aa", t) for t in large * 2), ("bb", small)], "lang string, text string"))
+    assert models.langs == ["aa", "bb"] and len(models.models[0].orders[0][0]) > 2_000_000
+    assert models.predict(pa.array([small]))[0] == ["bb"]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert repeats.remove_repeats(none).count() == similar.similar_classes(none).count() == fingerprints.compare_with_successors(none).count() == 0
