@@ -29,9 +29,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every class of near copies."""
-    firsts = similar.similar_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """One document of every class of near copies, the one with the smallest
+    id. Rows may share an id or have none."""
+    path = f"{run_dir(spark, 'near_copies')}/rows"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)  # stored, so that the keys stay
+    rows = spark.read.parquet(path)
+    classes = similar.similar_classes(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row")
+    firsts = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(F.min(order)["_row"].alias("_row"))
+    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from eventlens.llm import fingerprints, languages, leaks, repeats, similar
 from eventlens.llm.graph import components
 
@@ -80,6 +81,13 @@ def test_links_are_counted_between_all_near_copies(spark, monkeypatch, rows):
     assert {r.doc_id: r.n_links for r in similar.similar_classes(docs).collect()} == expected
 
 
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    rows = [(None, "a text of its own without id"), (7, "same text twice"), (7, "same text twice"), (None, "found with and without id"), (9, "found with and without id")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[4]], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (99, 99)], "a bigint, b bigint")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(41)} | {(99, 99), (100, 99)}
