@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe, chat, fingerprints, languages, leaks, personal, repeats, secrets, similar, token_files
+from eventlens.llm import bpe, chat, fingerprints, languages, leaks, personal, repeats, secrets, similar, simhash, token_files, vector_codes, whitening
 from eventlens.sources.tables import table_path
 from eventlens.workspace import run_dir
 
@@ -95,3 +95,18 @@ def secret_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document."""
     docs = read_documents(spark, tables_dir).select("doc_id", "text")
     return secrets.report(secrets.with_secrets(docs, secrets.learn_ratios(docs)))
+
+
+def vector_code_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte codes of all stored vectors and what they lose."""
+    return vector_codes.compress(spark.read.parquet(table_path(tables_dir, "embeddings")))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its SimHash fingerprint and its group of near copies."""
+    return simhash.near_copies(read_documents(spark, tables_dir))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored vectors in directions without correlation."""
+    return whitening.whiten(spark.read.parquet(table_path(tables_dir, "embeddings")))
