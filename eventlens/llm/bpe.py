@@ -123,6 +123,11 @@ class WordBpe:
         self._words[word] = ids
         return ids
 
+    def forget(self) -> None:
+        """Drop what was remembered of earlier texts."""
+        for remembered in (self._fits, self._words, self._chunks):
+            remembered.clear()
+
     def chunk(self, text: str) -> list[int]:
         """Ids of a text without ASCII white space."""
         if text.isascii() and text.isprintable() and "<|" not in text:
@@ -186,6 +191,9 @@ def encode_decode(docs: DataFrame, definition: str) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch, limit=SLICE_BYTES):
                 yield _encoded(part, model)
+        # the process may serve other work next
+        model.forget()
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(run, RESULT)
 

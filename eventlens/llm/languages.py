@@ -26,6 +26,10 @@ ORDER = 4
 UNKNOWN = "und"
 # Characters of evidence behind the reported score.
 EVIDENCE = 20
+# About how many labelled documents of each language are learned from.
+DOCUMENTS_PER_LANGUAGE = 20_000
+# Bytes of text that a task works on at a time.
+SLICE_BYTES = 4 << 20
 _CHAR = np.uint64(16)
 
 
@@ -50,7 +54,7 @@ def _runs(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch):
+        for part in text_slices(batch, limit=SLICE_BYTES):
             words = _letters(part.column("text"))
             packed, owner, _ = _runs(words.vocabulary)
             kinds, place = np.unique(packed, return_inverse=True)
@@ -129,7 +133,7 @@ class LanguageModels:
         best = entropy.argmin(1)
         least = entropy[np.arange(n), best]
         score = 1 / np.exp2(-EVIDENCE * (entropy - least[:, None])).sum(1)
-        empty = length == 0
+        empty = ~pc.match_substring_regex(pc.fill_null(texts, ""), r"\pL").to_numpy(zero_copy_only=False)
         names = [UNKNOWN if e else self.langs[b] for b, e in zip(best, empty)]
         return names, np.where(empty, 0.0, score), empty | (least > self.limits[best])
 
@@ -139,29 +143,36 @@ def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.n
     return values[at] * (keys[at] == wanted)
 
 
-def learn(labelled: DataFrame) -> LanguageModels:
-    """Models of every language in ``labelled`` (text, lang), from all runs of
-    all its rows. Rows with a null text or language teach nothing; without any
-    labelled text there is no language to predict."""
-    known = labelled.select("text", "lang").where("text is not null and lang is not null")
-    counts = known.mapInArrow(_count_runs, "lang string, run bigint, n bigint").groupBy("lang", "run").agg(F.sum("n").alias("n"))
+def learn(labelled: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModels:
+    """Models of every language in ``labelled`` (text, lang).
+
+    Of a language with more rows, about ``documents_per_language`` are learned
+    from whole, chosen by a hash of all columns, so that the models do not grow
+    with the corpus. Rows with a null text or language teach nothing; without
+    any labelled text there is no language to predict.
+    """
+    known = labelled.where("text is not null and lang is not null").withColumn("_chance", F.xxhash64(*labelled.columns) / 2.0**64 + 0.5)
+    shares = known.groupBy("lang").agg((documents_per_language / F.count("*")).alias("_share"))  # a row per language
+    sample = known.join(F.broadcast(shares), "lang").where("_chance <= _share").select("text", "lang")
+    counts = sample.mapInArrow(_count_runs, "lang string, run bigint, n bigint").groupBy("lang", "run").agg(F.sum("n").alias("n"))
     rows = counts.toArrow().combine_chunks()
     names = pc.unique(rows.column("lang")).sort()
     lang = pc.index_in(rows.column("lang"), names).to_numpy()
     return LanguageModels(names.to_pylist(), lang, rows.column("run").to_numpy().view(np.uint64), rows.column("n").to_numpy())
 
 
-def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """Add lang_pred, score (0 to 1) and rejected to ``docs``, judged by the
-    column ``text`` alone. A text that is null or has no letter gets ``und``,
-    score 0 and is rejected. Columns of those names are replaced."""
-    added = ["lang_pred", "score", "rejected"]
+def identify(docs: DataFrame, models: LanguageModels, names: tuple[str, str, str] = ("lang_pred", "score", "rejected")) -> DataFrame:
+    """Add the language, a score (0 to 1) and whether it is rejected to
+    ``docs`` under ``names``, judged by the column ``text`` alone. A text that
+    is null or has no letter gets ``und``, score 0 and is rejected. Columns of
+    those names are replaced."""
+    added = list(names)
     kept = docs.drop(*added)
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=SLICE_BYTES):
                 found = shared.value.predict(part.column("text"))
                 yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, found)], [*part.schema.names, *added])
 
