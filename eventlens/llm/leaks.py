@@ -1,29 +1,31 @@
 """Benchmark items that leaked into documents, with a budget of word edits.
 
 An item of n words may differ from the document by k edits (a share of n).
-Cut into k + 1 pieces, at least one piece must then occur unchanged. The first
-words of every piece are looked up in all documents; around each hit, Myers'
-bit-parallel algorithm finds the smallest edit distance between the item and
-any stretch of the document.
+Cut into k + 1 pieces, at least one piece must then occur unchanged. A few words
+of every piece, those that the fewest other items have, are looked up in all
+documents; around each hit, Myers' bit-parallel algorithm finds the smallest
+edit distance between the item and any stretch of the document.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.words import Words, run_hashes, text_slices
 
 EDITS_PER_WORD = 0.15
-# Shorter items occur by chance.
-MIN_WORDS = 6
 LOOKUP_WORDS = 5
+# Scripts without spaces between words: each character counts as a word.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 # Items held by every task at a time; more are searched in further passes.
 ITEMS_PER_PASS = 20_000
 RESULT = "doc_id bigint, item_id bigint, edits int, first_word int, last_word int"
@@ -31,7 +33,11 @@ RESULT = "doc_id bigint, item_id bigint, edits int, first_word int, last_word in
 
 def _plain(texts: pa.Array) -> Words:
     """Lower-case words of letters and digits."""
-    return Words(pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pM\pN]+", " "))
+    plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pM\pN]+", " ")
+    unspaced = pc.match_substring_regex(plain, UNSPACED)
+    if pc.any(unspaced).as_py():
+        plain = pc.if_else(unspaced, pc.replace_substring_regex(plain, f"({UNSPACED})", r" \1 "), plain)
+    return Words(plain)
 
 
 def edit_distance(item: list[int], text: list[int]) -> tuple[int, int]:
@@ -58,22 +64,25 @@ def edit_distance(item: list[int], text: list[int]) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """Piece starts of the items, by hash."""
+    """A run of words of each piece of the items, by hash."""
 
     def __init__(self, ids: list[int], texts: list[str | None], edits_per_word: float):
         words = _plain(pa.array(texts, pa.string()))
         hashes = words.hashes()
-        self.items, entries = [], defaultdict(list)
-        for item_id, a, b in zip(ids, words.bounds, words.bounds[1:]):
-            size = int(b - a)
-            if size < MIN_WORDS:
-                continue
-            edits = int(size * edits_per_word)
-            cuts = [size * i // (edits + 1) for i in range(edits + 2)]
-            for start, stop in zip(cuts, cuts[1:]):
-                width = min(LOOKUP_WORDS, stop - start)
-                entries[width].append((int(run_hashes(hashes[a + start : a + start + width], width)[0]), len(self.items), start))
-            self.items.append((item_id, hashes[a:b].tolist(), edits))
+        runs = {width: run_hashes(hashes, width) for width in range(1, LOOKUP_WORDS + 1)}
+        self.items, pieces = [], []
+        for item_id, a, b in zip(ids, words.bounds.tolist(), words.bounds[1:].tolist()):
+            edits = int((b - a) * edits_per_word)
+            cuts = [a + (b - a) * i // (edits + 1) for i in range(edits + 2)]
+            if a < b:
+                pieces += [(len(self.items), a, start, stop) for start, stop in zip(cuts, cuts[1:])]
+                self.items.append((item_id, hashes[a:b].tolist(), edits))
+        common = Counter(run for width in runs for run in runs[width].tolist())
+        entries = defaultdict(list)
+        for item, first, start, stop in pieces:
+            width = min(LOOKUP_WORDS, stop - start)
+            run, at = min(((int(runs[width][at]), at) for at in range(start, stop - width + 1)), key=lambda x: common[x[0]])
+            entries[width].append((run, item, at - first))
         self.starts = {}
         for width, found in entries.items():
             found.sort()
@@ -83,7 +92,8 @@ class ItemIndex:
             self.starts[width] = keys, item, start, maybe
 
     def search(self, part: pa.RecordBatch) -> Iterator[tuple[int, int, int, int, int]]:
-        """The best match of each item in each document that holds it."""
+        """The best match of each item in each document that holds it: the
+        document's row, the item's id, edits, first and last word."""
         words = _plain(part.column("text"))
         hashes, rows = words.hashes(), words.rows()
         hits = defaultdict(set)
@@ -95,7 +105,6 @@ class ItemIndex:
                 for j in range(low[i], high[i]):
                     place = int(at[some[i]])
                     hits[int(rows[place]), int(item[j])].add(place - int(start[j]))
-        ids = part.column("doc_id").to_pylist()
         for (row, number), places in hits.items():
             item_id, item, edits = self.items[number]
             first, last = int(words.bounds[row]), int(words.bounds[row + 1])
@@ -107,7 +116,17 @@ class ItemIndex:
                     stop = begin + end - first
                     best = distance, max(0, stop - len(item)), stop - 1
             if best:
-                yield ids[row], item_id, *best
+                yield row, item_id, *best
+
+
+def _passes(items: DataFrame, edits_per_word: float) -> Iterator[Broadcast]:
+    """Indexes of all items, each of a bounded number."""
+    usable = items.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("text is not null")
+    passes = max(1, -(-usable.count() // ITEMS_PER_PASS))
+    for number in range(passes):
+        rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
+        index = ItemIndex([r.item_id for r in rows], [r.text for r in rows], edits_per_word)
+        yield items.sparkSession.sparkContext.broadcast(index)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, edits_per_word: float = EDITS_PER_WORD) -> DataFrame:
@@ -116,29 +135,43 @@ def find_leaks(docs: DataFrame, items: DataFrame, edits_per_word: float = EDITS_
     words of letters and digits).
 
     ``docs`` has doc_id and text, ``items`` item_id and text. Case and
-    punctuation are ignored. Null and blank texts and items under
-    ``MIN_WORDS`` words match nothing; repeated items and documents give
-    repeated rows. The items are searched in passes of bounded size.
+    punctuation are ignored. Null and blank texts match nothing. Items too
+    short for an edit must occur unchanged; items of one or two words occur by
+    chance and are best left out of ``items``. Repeated items and documents
+    give repeated rows. The items are searched in passes of bounded size.
     """
     texts = docs.select("doc_id", "text").where("text is not null")
-    usable = items.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("text is not null")
-    passes = max(1, -(-usable.count() // ITEMS_PER_PASS))
-    found = None
-    for number in range(passes):
-        rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
-        index = ItemIndex([r.item_id for r in rows], [r.text for r in rows], edits_per_word)
-        one = texts.mapInArrow(_search(docs.sparkSession.sparkContext.broadcast(index)), RESULT)
-        found = one if found is None else found.union(one)
-    return found
+    return reduce(DataFrame.union, (texts.mapInArrow(_search(index), RESULT) for index in _passes(items, edits_per_word)))
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, edits_per_word: float = EDITS_PER_WORD) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` holds none of ``items``, as
+    :func:`find_leaks` finds them, whatever their other columns."""
+    for index in _passes(items, edits_per_word):
+        docs = docs.mapInArrow(_clean(index), docs.schema)
+    return docs
 
 
-def _search(index):
+def _search(index: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 rows = list(index.value.search(part))
                 if rows:
-                    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "item_id", "edits", "first_word", "last_word"])
+                    row, *found = zip(*rows)
+                    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+                    columns = [part.column("doc_id").take(pa.array(row)), *map(pa.array, found, kinds)]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "edits", "first_word", "last_word"])
+
+    return run
+
+
+def _clean(index: Broadcast):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                keep = np.ones(part.num_rows, bool)
+                keep[[found[0] for found in index.value.search(part)]] = False
+                yield part.filter(pa.array(keep))
 
     return run
