@@ -16,22 +16,21 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.spans import as_text, count_kind, find_spans, in_order, mask_spans
+from eventlens.llm.spans import as_text, blank_spans, count_kind, find_spans, in_order, mask_spans, once
 
 KINDS = ["assign", "access", "hex", "random"]
 BASE = KINDS[:3]
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]++)"""
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
-# Candidates hold digits and letters, as generated keys do.
-MIXED = r"(?=.*[0-9])(?=.*[A-Za-z])"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}+"
 MASK = "[SECRET]"
 
 # Characters of the models; every other one counts as the last.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 # The sample of labelled strings: documents at most, chosen by a hash of their text.
 SAMPLE_DOCUMENTS = 20_000
-# Log-likelihood ratio per character (natural logarithm) of a random string.
-MARGIN = 1.8
+# Log-likelihood ratio (natural logarithm) that a random string reaches: in all,
+# which asks more of each character of a short one, and per pair of characters.
+EVIDENCE, MARGIN = 20.0, 1.3
 
 
 def base_spans(text: Column) -> Column:
@@ -78,29 +77,28 @@ def learn_ratios(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> l
 
 
 def _ratio(word: Column, ratios: Column) -> Column:
-    """Mean log-likelihood ratio over the pairs of characters of ``word``."""
+    """Log-likelihood ratio over all pairs of characters of ``word``."""
     width = len(ALPHABET) + 1
-    code = lambda i: F.when(F.instr(F.lit(ALPHABET), F.substring(word, i, F.lit(1))) > 0, F.instr(F.lit(ALPHABET), F.substring(word, i, F.lit(1))) - 1).otherwise(width - 1)
-    total = F.aggregate(F.sequence(F.lit(1), F.length(word) - 1), F.lit(0.0), lambda acc, i: acc + F.element_at(ratios, (code(i) * width + code(i + 1) + 1).cast("int")))
-    return total / (F.length(word) - 1)
+    codes = F.lit([ALPHABET.find(chr(i)) % width for i in range(128)])
+    code = lambda c: F.element_at(codes, F.ascii(c) + 1)
+    pairs = lambda c: F.zip_with(F.slice(c, F.lit(1), F.size(c) - 1), F.slice(c, F.lit(2), F.size(c) - 1), lambda a, b: F.element_at(ratios, a * width + b + 1))
+    return F.aggregate(once(F.transform(F.split(word, ""), code), pairs), F.lit(0.0), lambda total, ratio: total + ratio)
 
 
-def with_secrets(docs: DataFrame, ratios: list[float], margin: float = MARGIN) -> DataFrame:
-    """Add ``secrets`` to ``docs``: structs of kind, start, end and hit by
-    start. Kinds are those of the known formats and ``random``, for other
-    strings whose ratio reaches ``margin``. A null text has none."""
+def with_secrets(docs: DataFrame, ratios: list[float], name: str = "secrets") -> DataFrame:
+    """Add ``name`` to ``docs``: structs of kind, start, end and hit by start.
+    Kinds are those of the known formats and ``random``, for other strings
+    whose ratio reaches ``EVIDENCE`` and ``MARGIN``. A null text has none."""
     table = F.lit(ratios)
     text = F.coalesce("text", F.lit(""))
-    random = find_spans(text, "random", CANDIDATE, lambda hit: F.when(hit.rlike(MIXED), _ratio(hit, table) >= margin))
-    apart = lambda s, others: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"]))
-    found = docs.withColumn("_base", base_spans(F.col("text"))).withColumn("_random", random)
-    spans = F.concat("_base", F.filter("_random", lambda s: apart(s, F.col("_base"))))
-    return found.withColumn("secrets", in_order(spans, KINDS, start_first=True)).drop("_base", "_random")
+    random = lambda hit: _ratio(hit, table) >= F.greatest(F.lit(EVIDENCE), MARGIN * (F.length(hit) - 1))
+    together = lambda base: F.concat(base, find_spans(blank_spans(text, base), "random", CANDIDATE, random))
+    return docs.withColumn(name, in_order(once(base_spans(F.col("text")), together), KINDS, start_first=True))
 
 
 def mask_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``[SECRET]``."""
-    return with_secrets(docs, ratios).withColumn("text", mask_spans(F.col("text"), F.col("secrets"), MASK)).drop("secrets")
+    return with_secrets(docs, ratios, "_secrets").withColumn("text", mask_spans(F.col("text"), F.col("_secrets"), MASK)).drop("_secrets")
 
 
 def report(found: DataFrame) -> DataFrame:
