@@ -24,8 +24,8 @@ from eventlens.workspace import run_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach. Texts that are
     null, have no letters or look like random letters go."""
-    found = languages.identify(docs, languages.learn(docs))
-    return found.where("not rejected").select(docs.columns)
+    found = languages.identify(docs, languages.learn(docs), ("_lang", "_score", "_rejected"))
+    return found.where("not _rejected").select(docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,8 +42,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no item of the table ``benchmark``."""
-    found = leaks.find_leaks(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return leaks.without_leaks(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
 
 
 def mask_secret_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
