@@ -21,14 +21,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from eventlens.jobs import activity, catalog, ingest, logs
+from eventlens.jobs import activity, catalog, ingest, logs, streams
 from eventlens.plans import activity as activity_plans
 from eventlens.plans import catalog as catalog_plans
 from eventlens.plans import logs as log_plans
 from eventlens.streaming import events as event_streams
 from eventlens.streaming import logs as log_streams
 
-JOB_MODULES = (activity, catalog, logs, ingest)
+JOB_MODULES = (activity, catalog, logs, ingest, streams)
 PLAN_MODULES = (activity_plans, catalog_plans, log_plans)
 STREAMS = {
     "tag-counts": log_streams.start_tag_count_stream,

@@ -81,3 +81,4 @@ actor_sessions = _stored(activity.actor_sessions)
 commit_authors_normalized = _stored(activity.commit_authors_normalized)
 repo_case_collisions = _stored(activity.repo_case_collisions)
 truncated_commit_lists = _stored(activity.truncated_commit_lists)
+repo_families = _stored(activity.repo_families)

@@ -33,6 +33,7 @@ from eventlens.operators import (
     tag_with_group_measure,
     top_with_ties,
 )
+from eventlens.operators.graph import components
 
 TOP_K = 10
 
@@ -542,3 +543,21 @@ def hourly_event_counts(ev: DataFrame) -> DataFrame:
     secs = F.unix_seconds("created_at")
     hour = F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
     return count_by(ev.withColumn("hour", hour), ["hour", "type"])
+
+
+def repo_families(ev: DataFrame) -> DataFrame:
+    """Repositories that share commits, directly or through others, such as
+    forks and mirrors: each repository with its family (named by its smallest
+    member) and the number of repositories in it. One that shares no commit is
+    a family of its own.
+
+    A commit is known by its sha. Each repository is linked to the smallest
+    one that has the commit, so a commit found everywhere gives a link per
+    repository and not per pair.
+    """
+    commits = ev.select("repo", F.explode("payload.commits.sha").alias("sha")).where("sha is not null").distinct()
+    shared = commits.groupBy("sha").agg(F.min("repo").alias("first"), F.max("repo").alias("last")).where("first < last")
+    links = commits.join(shared, "sha").where("repo <> first").select(F.col("repo").alias("a"), F.col("first").alias("b"))
+    families = components(links).select(F.col("node").alias("repo"), F.col("component").alias("family"))
+    every = ev.select("repo").distinct().join(families, "repo", "left").withColumn("family", F.coalesce("family", "repo"))
+    return tag_with_group_measure(every, ["family"], F.count(F.lit(1)), "repos").select("repo", "family", "repos")

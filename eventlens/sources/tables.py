@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from eventlens import schemas
 
@@ -39,3 +40,11 @@ def read_catalog_table(spark: SparkSession, tables_dir: str, name: str) -> DataF
     """One of ``authors``, ``publishers``, ``books``, ``films`` with its fixed
     schema."""
     return spark.read.schema(schemas.CATALOG[name]).parquet(table_path(tables_dir, name))
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A stored table as a stream: the files it has now, in one batch, and
+    later those added to it. Spark lists and reads the files where they are."""
+    path = table_path(tables_dir, name)
+    # a pattern is also taken where the table is a single file
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")

@@ -21,7 +21,7 @@ def event_stream(spark: SparkSession, source: str, files_per_batch: int | None =
 
 def start_event_type_counts(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     output: str,
     checkpoint: str,
     trigger: dict | None = None,
@@ -30,9 +30,9 @@ def start_event_type_counts(
 ) -> StreamingQuery:
     """Running count of events per type (null included), kept in
     checkpointed state; each batch writes the types it changed."""
+    events = source if isinstance(source, DataFrame) else event_stream(spark, source, files_per_batch)
     counts = (
-        event_stream(spark, source, files_per_batch)
-        .groupBy("type")
+        events.groupBy("type")
         .agg(F.count(F.lit(1)).alias("events"))
     )
     return start_update_stream(counts, output, checkpoint, trigger, partitions)

@@ -1,6 +1,8 @@
-"""Structured Streaming jobs over a folder that receives log files.
+"""Structured Streaming jobs over log files as they arrive.
 
-Each arriving file is one micro-batch. All jobs keep their progress and
+A job's ``source`` is a folder that receives text files, each of them one
+micro-batch, or a stream of lines (file, arrived_at, line_no, line), such as a
+stored table to which deliveries are added. All jobs keep their progress and
 state in a checkpoint folder, so a stopped job resumes where it left off
 without losing or recounting lines. A job's output folder belongs to it:
 every sink write goes to a sub-folder keyed by batch id, and a replayed
@@ -71,10 +73,10 @@ def state_partitions(spark: SparkSession, partitions: int | None):
         spark.conf.set(SHUFFLE_PARTITIONS, before)
 
 
-def parsed_log_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
+def parsed_log_stream(spark: SparkSession, source: str | DataFrame, files_per_batch: int | None = 1) -> DataFrame:
     """Streaming lines with their ``file`` and ``arrived_at`` and the parsed
     ``time, message, tag, good`` columns."""
-    lines = stream_line_files(spark, source, "line", files_per_batch)
+    lines = source if isinstance(source, DataFrame) else stream_line_files(spark, source, "line", files_per_batch)
     return lines.withColumns(log_fields("line"))
 
 
@@ -208,7 +210,7 @@ def tag_count_writer(output: str, text_files: int = 1, prefix: str = "batch", su
 
 def start_tag_count_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     output: str,
     checkpoint: str,
     trigger: dict | None = None,
@@ -254,7 +256,7 @@ def read_tag_counts(spark: SparkSession, output: str) -> DataFrame:
 
 def start_bad_line_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     output: str,
     checkpoint: str,
     trigger: dict | None = None,
@@ -267,12 +269,13 @@ def start_bad_line_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = batch.withColumns(log_fields("line"))
-        bad = number_lines(parsed, keep=~F.col("good")).select("file", "line_no", "line")
+        bad = parsed.where("not good") if "line_no" in batch.columns else number_lines(parsed, keep=~F.col("good"))
+        bad = bad.select("file", F.col("line_no").cast("bigint").alias("line_no"), "line")
         bad.write.mode("overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
 
+    lines = source if isinstance(source, DataFrame) else stream_line_files(spark, source, "line", files_per_batch)
     return (
-        stream_line_files(spark, source, "line", files_per_batch)
-        .writeStream.foreachBatch(write)
+        lines.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
         .start()
@@ -311,21 +314,56 @@ def start_update_stream(
         return writer.start()
 
 
+def _snapshots(output: str) -> str:
+    return output.rstrip("/") + "-snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, output: str) -> int:
+    """The last batch that a finished snapshot holds, -1 without one."""
+    finished = read_written(spark, f"{_snapshots(output)}/finished", "upto BIGINT")
+    return finished.agg(F.coalesce(F.max("upto"), F.lit(-1))).first()[0]
+
+
+def _latest(spark: SparkSession, output: str, keys: list[str], values: list[str], upto: int | None = None) -> DataFrame:
+    """Each group's values and the batch that set them, up to batch ``upto``."""
+    before = _latest_snapshot(spark, output)
+    batch = F.col("batch").cast("bigint")
+    updates = spark.read.parquet(output).where((batch > before) & (batch <= (2**62 if upto is None else upto))).withColumn("batch", batch)
+    if before >= 0:
+        updates = updates.unionByName(spark.read.parquet(f"{_snapshots(output)}/upto-{before}"))
+    return updates.groupBy(*keys).agg(F.max_by(F.struct("batch", *values), "batch").alias("_latest")).select(*keys, "_latest.*")
+
+
 def latest_per_key(spark: SparkSession, output: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Current value of each group from the per-batch update files: the row
-    of the group's latest batch, picked with a partially aggregated
-    ``max_by``."""
-    updates = spark.read.parquet(output)
-    return (
-        updates.groupBy(*keys)
-        .agg(F.max_by(F.struct(*values), F.col("batch").cast("bigint")).alias("_latest"))
-        .select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
-    )
+    """Current value of each group: that of the latest snapshot, if there is
+    one, unless a later batch changed the group. The row of a group's latest
+    batch is picked with a partially aggregated ``max_by``."""
+    return _latest(spark, output, keys, values).drop("batch")
+
+
+def take_snapshot(spark: SparkSession, output: str, keys: list[str], values: list[str]) -> int:
+    """Store the current value of each group, so that reading costs one row
+    per group and the batches since, however many there were. Returns the last
+    batch in it.
+
+    The snapshot counts once its number is added to the list of finished ones,
+    a single committed write: stopped at any time, readers go on with the one
+    before, and the next call writes it anew. No update is removed. A running
+    job may go on writing; call it from one place at a time.
+    """
+    before = _latest_snapshot(spark, output)
+    last = spark.read.parquet(output).select(F.max(F.col("batch").cast("bigint"))).first()[0]
+    upto = (last or 0) - 1  # the last batch may still be on its way
+    if upto <= before:
+        return before
+    _latest(spark, output, keys, values, upto).write.mode("overwrite").parquet(f"{_snapshots(output)}/upto-{upto}")
+    spark.range(1).select(F.lit(upto).cast("bigint").alias("upto")).write.mode("append").parquet(f"{_snapshots(output)}/finished")
+    return upto
 
 
 def start_running_tag_counts(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     output: str,
     checkpoint: str,
     trigger: dict | None = None,
@@ -347,7 +385,7 @@ def read_running_tag_counts(spark: SparkSession, output: str) -> DataFrame:
 
 def start_tag_minute_counts(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     output: str,
     checkpoint: str,
     trigger: dict | None = None,
