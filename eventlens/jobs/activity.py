@@ -9,8 +9,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans import activity
+from eventlens.plans import accounts, activity
 from eventlens.sources.tables import read_repo_events
+from eventlens.workspace import run_dir
 
 
 def _stored(analysis: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
@@ -82,3 +83,27 @@ commit_authors_normalized = _stored(activity.commit_authors_normalized)
 repo_case_collisions = _stored(activity.repo_case_collisions)
 truncated_commit_lists = _stored(activity.truncated_commit_lists)
 repo_families = _stored(activity.repo_families)
+hot_keys = _stored(activity.hot_keys)
+issue_lifecycles = _stored(activity.issue_lifecycles)
+close_activity = _stored(accounts.close_activity)
+account_retention = _stored(accounts.account_retention)
+
+
+def rolling_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a summary of the active accounts of each hour and return, from the
+    summaries, the accounts active in the latest hour, day and week at every
+    hour."""
+    path = f"{run_dir(spark, 'active_accounts')}/hours"
+    accounts.hourly_accounts(read_repo_events(spark, tables_dir)).write.parquet(path)
+    return accounts.rolling_active_accounts(spark.read.parquet(path))
+
+
+def activity_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write event counts for every combination of type, actor, repository and
+    second, and the size and extremes of each of the 16 levels; return the
+    counts."""
+    out = run_dir(spark, "activity_cube")
+    activity.activity_cube(read_repo_events(spark, tables_dir)).write.parquet(f"{out}/cube")
+    cube = spark.read.parquet(f"{out}/cube")
+    activity.cube_levels(cube).write.parquet(f"{out}/levels")
+    return cube

@@ -83,3 +83,7 @@ def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "books"),
         _t(spark, tables_dir, "films"),
     )
+
+
+def duplicate_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.duplicate_authors(_t(spark, tables_dir, "authors"))

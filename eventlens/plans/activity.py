@@ -561,3 +561,69 @@ def repo_families(ev: DataFrame) -> DataFrame:
     families = components(links).select(F.col("node").alias("repo"), F.col("component").alias("family"))
     every = ev.select("repo").distinct().join(families, "repo", "left").withColumn("family", F.coalesce("family", "repo"))
     return tag_with_group_measure(every, ["family"], F.count(F.lit(1)), "repos").select("repo", "family", "repos")
+
+
+CUBE_KEYS = ["type", "actor", "repo", "second"]
+
+
+def activity_cube(ev: DataFrame) -> DataFrame:
+    """Event counts for every combination of type, actor record, repository and
+    second of the minute, totals included: one row per group of each of the 16
+    choices of these columns. ``by_<column>`` tells whether a column takes part,
+    so a null value and a column left out are not mixed up.
+
+    Events are counted once, in the finest groups; all others add those up."""
+    finest = count_by(with_second(ev), CUBE_KEYS)
+    flags = [(F.grouping(k) == 0).alias(f"by_{k}") for k in CUBE_KEYS]
+    groups = finest.cube(*CUBE_KEYS).agg(F.sum("events").alias("events"), *flags)
+    return groups.select(*(f"by_{k}" for k in CUBE_KEYS), *CUBE_KEYS, "events")
+
+
+def cube_levels(cube: DataFrame) -> DataFrame:
+    """For each choice of columns in an activity cube, its number of groups and
+    their largest and smallest count."""
+    return cube.groupBy(*(f"by_{k}" for k in CUBE_KEYS)).agg(
+        F.count(F.lit(1)).alias("groups"), F.max("events").alias("max_events"), F.min("events").alias("min_events")
+    )
+
+
+HOT_SHARE = 0.01
+# Values counted at a time by each task: errors stay below 0.1% of all rows.
+TRACKED_VALUES = 16_384
+
+
+def hot_keys(ev: DataFrame, share: float = HOT_SHARE) -> DataFrame:
+    """Values that fill at least ``share`` of a column used for joins and
+    groupings (actor id, repository, organisation, commit author), with an
+    estimate of how often they occur and the column's number of values.
+
+    One pass with a sketch of the most frequent values, whose size does not
+    depend on how many there are. Every value above the share is found; one a
+    tenth below it is not returned."""
+    named = lambda name, value: F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("value"))
+    single = F.array(named("actor_id", F.col("actor.id")), named("repo", F.col("repo")), named("org", F.col("org")))
+    authors = F.transform(F.coalesce("payload.commits.author", F.array().cast("array<string>")), lambda a: named("commit_author", a))
+    values = ev.select(F.explode(F.concat(single, authors)).alias("v")).select("v.*").where("value is not null")
+    most = F.call_function("approx_top_k", F.col("value"), F.lit(int(1 / share) + 20), F.lit(TRACKED_VALUES))
+    sketched = values.groupBy("column_name").agg(most.alias("most"), F.count(F.lit(1)).alias("total"))
+    found = sketched.select("column_name", F.explode("most").alias("x"), "total")
+    return found.select("column_name", F.col("x.item").alias("value"), F.col("x.count").alias("occurrences"), "total").where(F.col("occurrences") >= share * F.col("total"))
+
+
+def issue_lifecycles(ev: DataFrame) -> DataFrame:
+    """Each issue and pull request with the first times it was opened and
+    closed, the seconds between them, how often it was reopened, and whether its
+    latest event leaves it open or closed (closed, if both happened at once)."""
+    action = F.col("payload.action")
+    events = ev.where(F.col("type").isin("IssuesEvent", "PullRequestEvent") & action.isin("opened", "closed", "reopened"))
+    events = events.select("type", "repo", F.col("payload.number").alias("number"), action.alias("action"), "created_at", "id").dropna(subset=["number", "created_at"])
+    when = lambda name, value: F.when(F.col("action") == name, F.col(value))
+    items = events.groupBy("type", "repo", "number").agg(
+        F.min(when("opened", "created_at")).alias("opened_at"),
+        F.min(when("closed", "created_at")).alias("first_closed_at"),
+        F.count_distinct(when("reopened", "id")).alias("reopenings"),
+        F.max(F.struct("created_at", (F.col("action") == "closed").alias("closed"))).alias("latest"),
+    )
+    taken = (F.unix_micros("first_closed_at") - F.unix_micros("opened_at")) / 1e6
+    state = F.when(F.col("latest.closed"), "closed").otherwise("open")
+    return items.select("type", "repo", "number", "opened_at", "first_closed_at", F.when(taken >= 0, taken).alias("seconds_to_close"), "reopenings", state.alias("state"))

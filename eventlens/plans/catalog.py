@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import era_of, year_of
 from eventlens.functions.columns import ERA_NEW_AFTER, ERA_OLD_BEFORE
+from eventlens.functions.names import folded_text_udf
 from eventlens.operators import tag_with_group_measure
 
 BOOKS_SINCE_YEAR = 1981
@@ -216,3 +217,38 @@ def orphan_references(
         .unionByName(orphans(films, "films", "book_id", books))
         .select("table_name", "row_id", "column_name", "missing_id")
     )
+
+
+def duplicate_authors(authors: DataFrame) -> DataFrame:
+    """Authors who may have been entered twice: those whose name, apart from
+    case, outer white space and Unicode form, is another author's or one
+    character (added, dropped or replaced) from it. Per author the number of
+    such others, the smallest id among them, and how many share the birth year
+    (the first four digits in a row).
+
+    Names one character apart are equal once a character is dropped from one or
+    both, so only names that share such a shortened form are compared. Namesakes
+    count as one name with many authors and are never paired."""
+    year = F.nullif(F.regexp_extract("birth_year", "[0-9]{4}", 0), F.lit(""))
+    full = F.concat_ws(" ", "first_name", "last_name")
+    people = authors.where("last_name is not null").select("id", folded_text_udf()(full).alias("name"), year.alias("year"))
+    names = people.groupBy("name").agg(F.count("*").alias("bearers"), F.min("id").alias("least"))
+    shortened = lambda i: F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.length("name")))
+    forms = F.array_distinct(F.concat(F.array("name"), F.transform(F.sequence(F.lit(1), F.length("name")), shortened)))
+    keyed = names.select("name", F.explode(forms).alias("form"))
+    pairs = keyed.join(keyed.select(F.col("name").alias("other"), "form"), "form").where("name <> other").select("name", "other").distinct()
+    pairs = pairs.where(F.levenshtein("name", "other") == 1)
+    near = pairs.join(names.withColumnRenamed("name", "other"), "other").groupBy("name").agg(F.sum("bearers").alias("near"), F.min("least").alias("near_least"))
+    years = people.where("year is not null").groupBy("name", "year").agg(F.count("*").alias("same"))
+    near_years = pairs.join(years.withColumnRenamed("name", "other"), "other").groupBy("name", "year").agg(F.sum("same").alias("near_same"))
+    second = people.join(names, "name").where("id <> least").groupBy("name").agg(F.min("id").alias("second"))
+    found = people.join(names, "name").join(near, "name", "left").join(second, "name", "left")
+    found = found.join(years, ["name", "year"], "left").join(near_years, ["name", "year"], "left")
+    own = F.when(F.col("id") == F.col("least"), F.col("second")).otherwise(F.col("least"))
+    none = lambda name: F.coalesce(name, F.lit(0))
+    return found.select(
+        "id",
+        (F.col("bearers") - 1 + none("near")).alias("alike"),
+        F.least(own, "near_least").alias("first_alike"),
+        (none(F.col("same") - 1) + none("near_same")).alias("same_year"),
+    ).where("alike > 0")
