@@ -112,7 +112,7 @@ def test_bit_parallel_distance():
 
 def test_leaks_are_found_within_the_edit_budget(spark):
     rng = random.Random(6)
-    items = [_words(rng, 30) for _ in range(10)] + [None, "", "too short"]
+    items = [_words(rng, 30) for _ in range(10)] + [None, "", "not there"]
     docs = []
     for i, item in enumerate(items[:10]):
         words = item.upper().split()
@@ -124,6 +124,15 @@ def test_leaks_are_found_within_the_edit_budget(spark):
     assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(i, i, i) for i in range(5)]
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [(0, "capital of France"), (1, "\u4eca\u65e5\u306f\u3044\u3044\u5929\u6c17\u3067\u3059\u306d"), (2, "which of the following is a metal gold silver or wood")]
+    docs = [(0, "The capital, of FRANCE!", 1), (None, f"\u3042{items[1][1]}\u3042", 2), (0, "capital city of France", 3), (0, "which of the following is a prime", 4)]
+    docs = spark.createDataFrame(docs, "doc_id bigint, text string, item_id int")
+    items = spark.createDataFrame(items, "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, items).collect()} == {(0, 0), (None, 1)}
+    assert {r.item_id for r in leaks.without_leaks(docs, items).collect()} == {3, 4}
+
+
 def test_fingerprints_follow_edits(spark, docs, texts):
     found = {r.doc_id: r.fingerprint for r in fingerprints.fingerprint(docs).collect()}
     assert len(set(found.values())) == len({t or "" for t in texts})
@@ -150,7 +159,7 @@ def test_languages_are_told_apart(spark):
     text = lambda lang: " ".join("".join(rng.choices(kinds[lang], k=3)) for _ in range(30))
     rows = [(lang, text(lang)) for lang in kinds for _ in range(40)]
     models = languages.learn(spark.createDataFrame([*rows, (None, "x"), ("aa", None)], "lang string, text string"))
-    tested = [(text("aa"), "aa"), (text("bb").upper(), "bb"), (None, "und"), ("12 !", "und"), ("", "und")]
+    tested = [(text("aa"), "aa"), (text("bb").upper(), "bb"), (None, "und"), ("12 !", "und"), ("", "und"), ("\u2764\ufe0f \u0301", "und")]
     docs = spark.createDataFrame([(t, w, 0.5) for t, w in tested], "text string, wanted string, score double")
     for row in languages.identify(docs, models).collect():
         assert row.lang_pred == row.wanted and 0 <= row.score <= 1 and row.rejected == (row.wanted == "und")
@@ -169,3 +178,10 @@ def test_a_small_language_is_learned_beside_one_with_millions_of_runs(spark):
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert repeats.remove_repeats(none).count() == similar.similar_classes(none).count() == fingerprints.compare_with_successors(none).count() == 0
+
+
+def test_a_bounded_number_of_documents_is_learned_from(spark):
+    rows = spark.createDataFrame([(i, f"word{'abcdefghij'[i % 10]} text", "aa") for i in range(2000)] + [(0, "other", "bb")], "doc_id bigint, text string, lang string")
+    models = languages.learn(rows, documents_per_language=200)
+    first = models.models[0].orders[0][1]
+    assert models.langs == ["aa", "bb"] and 120 * 11 < first.sum() < 280 * 11
