@@ -139,7 +139,7 @@ def _bucket_updater():
         before = per["tag"].map(known).fillna(0).astype("int64")
         per["total_count"] = before + per.groupby("tag")["batch_count"].cumsum().astype("int64")
         latest = per.groupby("tag")["total_count"].max()
-        merged = latest.combine_first(known).astype("int64")
+        merged = latest.combine_first(known).astype("int64") if len(known) else latest
         state.update(([int(t) for t in merged.index], [int(n) for n in merged.values]))
         yield per[["file", "tag", "batch_count", "total_count"]]
 
