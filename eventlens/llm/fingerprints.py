@@ -27,7 +27,7 @@ from eventlens.llm.words import mix, text_slices
 # A word ends a piece, and a paragraph ends a section, in one case of so many.
 PIECE, SECTION = 2, 4
 SKETCH = 128
-SUCCESSOR_RESULT = "doc_id bigint, n_chars bigint, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+SUCCESSOR_RESULT = "doc_id bigint, n_chars bigint, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, edits array<array<int>>"
 
 
 class Trees:
@@ -64,6 +64,16 @@ class Trees:
             if level == 0:
                 self.pieces_end = docs
 
+        self.places = np.concatenate([[0], np.cumsum(self.sizes)])  # of words, all texts in a row
+        self.lengths = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
+
+    def first_below(self, level: int, nodes):
+        """The first child of each of ``nodes`` of a level; for the number after
+        the last node, that after the last child."""
+        starts = self.levels[level][1]
+        below = len(self.levels[level - 1][0]) if level else len(self.sizes)
+        return np.where(nodes < len(starts), starts[np.minimum(nodes, len(starts) - 1)], below)
+
     def fingerprints(self) -> list[str]:
         """Root and sketch of every text, in hexadecimal digits."""
         pieces = (self.levels[0][0] >> np.uint64(32)).astype(np.uint32)
@@ -98,17 +108,28 @@ def likeness(a: str, b: str) -> float:
 
 def edited_spans(before: str, after: str) -> list[tuple[int, int]]:
     """Where ``after`` has pieces that ``before`` lacks: code point spans, end
-    exclusive, found by descending into differing branches only."""
-    old, new = Trees(pa.array([before])), Trees(pa.array([after]))
-    differing = np.array([0])
+    exclusive."""
+    return differing_spans(Trees(pa.array([before])), 0, Trees(pa.array([after])), 0)
+
+
+def differing_spans(old: Trees, i: int, new: Trees, j: int) -> list[tuple[int, int]]:
+    """Spans of text ``j`` of ``new`` whose pieces text ``i`` of ``old`` lacks,
+    found by descending into differing branches only."""
+    low, high, differing = i, i + 1, np.array([j])
     for level in (3, 2, 1, 0):
-        hashes, starts = new.levels[level]
-        differing = differing[~np.isin(hashes[differing], old.levels[level][0])]
-        ends = np.append(starts[1:], len(new.levels[level - 1][0]) if level else len(new.sizes))
+        differing = differing[~np.isin(new.levels[level][0][differing], old.levels[level][0][low:high])]
+        if not len(differing):
+            return []
         if level:
-            differing = np.concatenate([np.arange(starts[i], ends[i]) for i in differing]) if len(differing) else differing
-    at = np.concatenate([[0], np.cumsum(new.sizes)])
-    return [(int(at[starts[i]]), min(int(at[ends[i]]), len(after))) for i in differing]
+            low, high = old.first_below(level, np.array([low, high]))
+            differing = np.concatenate([np.arange(*new.first_below(level, np.array([n, n + 1]))) for n in differing])
+    begin = j
+    for level in (3, 2, 1, 0):
+        begin = new.first_below(level, begin)
+    starts, ends = (new.places[new.first_below(0, differing + side)] - new.places[begin] for side in (0, 1))
+    apart = starts[1:] != ends[:-1]
+    length = int(new.lengths[j])
+    return [(int(a), min(int(b), length)) for a, b in zip(starts[np.append(True, apart)], ends[np.append(apart, True)]) if a < length]
 
 
 def fingerprint(docs: DataFrame) -> DataFrame:
@@ -128,8 +149,10 @@ def compare_with_successors(docs: DataFrame) -> DataFrame:
     """A measure of how fingerprints react to edits. The last third of each
     text is replaced by the beginning of the next document's (in descending
     doc_id, the first following the last); returned are the edited text, both
-    fingerprints, and the likeness of the document's fingerprint to the edited
-    text's and to the next document's.
+    fingerprints, the likeness of the document's fingerprint to the edited
+    text's and to the next document's, and ``edits``: where (start and end) the
+    edited text has pieces that the document lacks. Rows without a doc_id have
+    no place in the order and are left out.
 
     Rows are dealt to tasks in ranges of doc_id, and the first row of a range
     is also sent to the range that precedes it in that order.
@@ -162,7 +185,8 @@ def _successors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 cut = len(texts[i]) // 3
                 edited.append(texts[i][: len(texts[i]) - cut] + texts[i + 1][:cut])
             edited = pa.array(edited, pa.string())
-            plain, changed = Trees(part.column("text")).fingerprints(), Trees(edited).fingerprints()
+            before, after = Trees(part.column("text")), Trees(edited)
+            plain, changed = before.fingerprints(), after.fingerprints()
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id").take(pa.array(here)),
@@ -172,6 +196,7 @@ def _successors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(changed),
                     pa.array([likeness(plain[i], c) for i, c in zip(here, changed)]),
                     pa.array([likeness(plain[i], plain[i + 1]) for i in here]),
+                    pa.array([differing_spans(before, i, after, j) for j, i in enumerate(here)], pa.list_(pa.list_(pa.int32()))),
                 ],
-                ["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
+                ["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "edits"],
             )

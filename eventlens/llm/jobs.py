@@ -76,7 +76,7 @@ def fingerprint_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     they are."""
     found = fingerprints.compare_with_successors(read_documents(spark, tables_dir))
     return found.withColumn("edited_sha256", F.sha2("edited", 256)).select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "edits"
     )
 
 

@@ -105,12 +105,13 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, path: str)
     """Encode ``docs`` (doc_id, text), append ``end_id`` to each document and
     write all ids to ``path`` in ascending doc_id order.
 
-    Null and empty texts have the end id alone. Each stored row is one slice
+    Null and empty texts have the end id alone. Rows without a doc_id have no
+    place in the order and are left out. Each stored row is one slice
     of an ordered part: its documents, their id counts, the packed blocks and
     the block starts. An empty table writes no rows.
     """
     parts = task_count(docs)
-    narrow = docs.select("doc_id", "text")
+    narrow = docs.select("doc_id", "text").where("doc_id is not null")
     dealt = with_part(narrow, "doc_id", range_bounds(narrow, "doc_id", parts))
     ordered = dealt.repartition(parts, "part").sortWithinPartitions("part", "doc_id")
     shared = docs.sparkSession.sparkContext.broadcast(definition)

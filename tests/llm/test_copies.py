@@ -151,6 +151,10 @@ def test_successors_follow_descending_ids(spark, docs, texts):
         text, after = text or "", texts[i - 1] or ""
         assert rows[i].edited == text[: len(text) - len(text) // 3] + after[: len(text) // 3]
         assert (rows[i].near_next == 1) == (text == after)
+        kept, edits = len(text) - len(text) // 3, rows[i].edits
+        assert bool(edits) <= (rows[i].edited != text)
+        # an edit may change the piece that it starts in, which ends at a word
+        assert all(0 <= a < b <= len(rows[i].edited) and b >= kept for a, b in edits)
 
 
 def test_languages_are_told_apart(spark):

@@ -72,3 +72,10 @@ def test_long_conversations_are_formatted_in_stretches(spark, monkeypatch):
     found = {r.conv_id: r for r in jobs.chat_digests(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")).collect()}
     assert (found[1].n_turns, found[1].loss_chars) == (8, sum(len(r[3]) for r in rows[1:8:2]))
     assert (found[2].n_turns, found[2].loss_chars) == (1, 0)
+
+
+def test_rows_without_id_are_left_out_of_token_files(spark, scratch_dir):
+    docs = spark.createDataFrame([(3, "one"), (None, "two"), (1, None)], "doc_id bigint, text string")
+    path = os.path.join(scratch_dir, "tokens")
+    token_files.write_token_files(docs, jobs.read_tokenizer(jobs.WORD_VOCABULARY), 2, path)
+    assert sorted((r.doc_id, r.n_tokens) for r in token_files.read_token_files(spark, path).collect()) == [(1, 1), (3, 2)]
