@@ -8,7 +8,7 @@ With ``--out`` the result is written as Parquet (an existing table there is
 replaced only with ``--replace``); otherwise the first ``--show`` rows are
 printed. ``stream`` starts one of the streaming jobs (``tag-counts``,
 ``bad-lines``, ``running-tag-counts``, ``tag-minute-counts``,
-``event-type-counts``) on a folder that receives files, every 5 seconds, or
+``event-type-counts``, ``silent-tags``) on a folder that receives files, every 5 seconds, or
 once over what is waiting with ``--once``. Under ``spark-submit`` the
 cluster's session settings apply; run locally, a local session is started.
 """
@@ -27,6 +27,7 @@ from eventlens.plans import catalog as catalog_plans
 from eventlens.plans import logs as log_plans
 from eventlens.streaming import events as event_streams
 from eventlens.streaming import logs as log_streams
+from eventlens.streaming import silence
 
 JOB_MODULES = (activity, catalog, logs, ingest, streams)
 PLAN_MODULES = (activity_plans, catalog_plans, log_plans)
@@ -36,6 +37,7 @@ STREAMS = {
     "running-tag-counts": log_streams.start_running_tag_counts,
     "tag-minute-counts": log_streams.start_tag_minute_counts,
     "event-type-counts": event_streams.start_event_type_counts,
+    "silent-tags": silence.start_silence_alarms,
 }
 
 

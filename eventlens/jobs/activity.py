@@ -83,6 +83,7 @@ commit_authors_normalized = _stored(activity.commit_authors_normalized)
 repo_case_collisions = _stored(activity.repo_case_collisions)
 truncated_commit_lists = _stored(activity.truncated_commit_lists)
 repo_families = _stored(activity.repo_families)
+repo_bus_factor = _stored(activity.repo_bus_factor)
 hot_keys = _stored(activity.hot_keys)
 issue_lifecycles = _stored(activity.issue_lifecycles)
 close_activity = _stored(accounts.close_activity)

@@ -452,6 +452,37 @@ def commit_authors_normalized(ev: DataFrame) -> DataFrame:
     return count_by(spellings.select(folded_text_udf()("author").alias("author")), ["author"], "spellings")
 
 
+def repo_bus_factor(ev: DataFrame) -> DataFrame:
+    """Per repository, its commits, their authors, and the smallest number of
+    authors who together made at least half of the commits.
+
+    A commit is a distinct pair of author and sha; authors count as one if they
+    differ only in case, outer white space or Unicode form. Entries without an
+    author or a sha are left out.
+
+    Authors with equally many commits are counted together, so what is put in
+    order for a repository grows with the square root of its commits at most."""
+    entries = ev.select("repo", F.explode("payload.commits").alias("c")).select("repo", "c.author", "c.sha").dropna(subset=["author", "sha"])
+    # spellings first: Python sees a commit once, not every entry
+    commits = entries.distinct().withColumn("author", folded_text_udf()("author")).distinct()
+    levels = count_by(count_by(commits, ["repo", "author"], "each"), ["repo", "each"], "authors")
+    level = F.col("each") * F.col("authors")
+    whole = Window.partitionBy("repo")
+    above = whole.orderBy(F.desc("each")).rowsBetween(Window.unboundedPreceding, -1)
+    placed = levels.select(
+        "repo",
+        "each",
+        level.alias("level"),
+        F.sum(level).over(whole).alias("commits"),
+        F.sum("authors").over(whole).alias("authors"),
+        F.coalesce(F.sum(level).over(above), F.lit(0)).alias("commits_above"),
+        F.coalesce(F.sum("authors").over(above), F.lit(0)).alias("authors_above"),
+    )
+    missing = F.col("commits") - 2 * F.col("commits_above")  # twice what the authors above lack of half
+    reached = placed.where((missing > 0) & (missing <= 2 * F.col("level")))
+    return reached.select("repo", "commits", "authors", (F.col("authors_above") + F.ceil(missing / (2 * F.col("each")))).alias("bus_factor"))
+
+
 SESSION_GAP_MINUTES = 30
 
 

@@ -38,8 +38,8 @@ def tables(data_root):
 def test_no_products_and_no_python(spark, tables, name, job):
     plan = _plan(job(spark, tables))
     unwanted = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
-    # Spark has no function for Unicode normalisation; Python sees distinct spellings or the authors' names only
-    if name not in ("commit_authors_normalized", "duplicate_authors"):
+    # Spark has no function for Unicode normalisation; Python sees distinct spellings, commits or the authors' names only
+    if name not in ("commit_authors_normalized", "duplicate_authors", "repo_bus_factor"):
         unwanted.append("ArrowEvalPython")
     for op in unwanted:
         assert op not in plan, f"{name} plans {op}"
