@@ -18,6 +18,9 @@ Conventions
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -603,11 +606,22 @@ def activity_cube(ev: DataFrame) -> DataFrame:
     choices of these columns. ``by_<column>`` tells whether a column takes part,
     so a null value and a column left out are not mixed up.
 
-    Events are counted once, in the finest groups; all others add those up."""
-    finest = count_by(with_second(ev), CUBE_KEYS)
-    flags = [(F.grouping(k) == 0).alias(f"by_{k}") for k in CUBE_KEYS]
-    groups = finest.cube(*CUBE_KEYS).agg(F.sum("events").alias("events"), *flags)
-    return groups.select(*(f"by_{k}" for k in CUBE_KEYS), *CUBE_KEYS, "events")
+    Events are counted once, in the finest groups. Each other choice adds up the
+    groups of one with a column more, so a task holds the groups of one choice at
+    a time, where ``cube`` would hold those of all 16."""
+    levels = {tuple(CUBE_KEYS): count_by(with_second(ev), CUBE_KEYS)}
+    for size in reversed(range(len(CUBE_KEYS))):
+        for keys in combinations(CUBE_KEYS, size):
+            finer = next(k for k in levels if len(k) == size + 1 and set(keys) < set(k))
+            levels[keys] = sum_by(levels[finer], keys, F.col("events"), "events")
+    levels[()] = levels[()].where("events is not null")  # no events, no group
+
+    def conformed(keys: tuple[str, ...]) -> DataFrame:
+        kinds = levels[tuple(CUBE_KEYS)].schema
+        values = [F.col(k) if k in keys else F.lit(None).cast(kinds[k].dataType).alias(k) for k in CUBE_KEYS]
+        return levels[keys].select(*(F.lit(k in keys).alias(f"by_{k}") for k in CUBE_KEYS), *values, "events")
+
+    return reduce(DataFrame.union, map(conformed, levels))
 
 
 def cube_levels(cube: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 from unicodedata import normalize
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens import schemas
 from eventlens.functions.names import WHITE_SPACE
@@ -113,3 +114,15 @@ def test_cube_levels(spark):
     cube = activity.activity_cube(_events(spark, [("1", 1, "a", at), ("2", 1, "b", at), ("3", 2, "b", None)]))
     levels = {tuple(r)[:4]: tuple(r)[4:] for r in activity.cube_levels(cube).collect()}
     assert len(levels) == 16 and levels[(False,) * 4] == (1, 3, 3) and levels[False, False, True, False] == (2, 2, 1) and levels[(True,) * 4] == (3, 1, 1)
+
+
+def test_cube_adds_up_one_level_at_a_time(spark):
+    at = dt.datetime(2026, 5, 4, 9, tzinfo=UTC)
+    events = _events(spark, [("1", 1, "a", at), ("2", 1, None, at), ("3", 2, "b", None), ("3", 2, "b", None)])
+    cube = activity.activity_cube(events)
+    plain = activity.with_second(events).cube(*activity.CUBE_KEYS)
+    plain = plain.agg(F.count("*").alias("events"), *((F.grouping(k) == 0).alias(f"by_{k}") for k in activity.CUBE_KEYS)).select(cube.columns)
+    assert sorted(map(repr, cube.collect())) == sorted(map(repr, plain.collect()))
+    assert activity.activity_cube(events.limit(0)).count() == 0
+    # no task holds the groups of all levels at once
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
