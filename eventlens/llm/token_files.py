@@ -76,24 +76,29 @@ class _Encoder:
         self.between, self.mark = next((i, t.content) for i, t in self.library.get_added_tokens_decoder().items())
         self.known: dict[str, bytes] = {}
 
-    def ids(self, words: list[str]) -> list[bytes]:
+    def ids(self, words: list[str], counts: np.ndarray) -> list[bytes]:
         """Packed ids of each word. New words are encoded together, parted by
-        a special token; a word that holds special tokens goes alone."""
-        known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = [w for w in words if w not in known]
-        plain = [w for w in new if "<|" not in w]
-        for i in range(0, len(plain), 20_000):
-            some = plain[i : i + 20_000]
-            found = np.array(self.library.encode_batch_fast([self.mark.join(some)], add_special_tokens=False)[0].ids, "<u4")
+        a special token; a word that holds special tokens goes alone. Words
+        that occur once (``counts``) are not remembered: most never come
+        again, and they would fill the memory."""
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        out = [*map(self.known.get, words)]
+        new = [i for i, ids in enumerate(out) if ids is None]
+        plain = [i for i in new if "<|" not in words[i]]
+        for start in range(0, len(plain), 20_000):
+            some = plain[start : start + 20_000]
+            text = self.mark.join([words[i] for i in some])
+            found = np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
             packed, cuts = found.tobytes(), np.flatnonzero(found == self.between).tolist()
-            for word, a, b in zip(some, [-1, *cuts], [*cuts, len(found)]):
-                known[word] = packed[4 * a + 4 : 4 * b]
-        for word in new:
-            if "<|" in word:
-                known[word] = np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return [known[w] for w in words]
+            for i, a, b in zip(some, [-1, *cuts], [*cuts, len(found)]):
+                out[i] = packed[4 * a + 4 : 4 * b]
+        for i in new:
+            if "<|" in words[i]:
+                out[i] = np.array(self.library.encode(words[i], add_special_tokens=False).ids, "<u4").tobytes()
+        often = counts > 1
+        self.known.update((words[i], out[i]) for i in new if often[i])
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -126,16 +131,21 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, path: str)
                 for a, b in zip(edges, edges[1:]):
                     yield _packed_slice(some.slice(a, b - a), encoder, end_id, number)
                     number += 1
+        # the process may serve other work next
+        pa.default_memory_pool().release_unused()
 
     ordered.mapInArrow(run, FILE_SCHEMA).write.parquet(path)
 
 
 def _packed_slice(some: pa.RecordBatch, encoder: _Encoder, end_id: int, number: int) -> pa.RecordBatch:
     words = Words(fold_for_word_vocabulary(some.column("text")))
-    packed = encoder.ids(words.vocabulary.to_pylist())
-    flat = np.frombuffer(b"".join(map(packed.__getitem__, words.codes.tolist())), "<u4")
-    sizes = np.array([len(x) // 4 for x in packed], np.int64)
-    ends = np.concatenate([[0], np.cumsum(sizes[words.codes] if len(sizes) else [])]).astype(np.int64)[words.bounds]
+    packed = encoder.ids(words.vocabulary.to_pylist(), np.bincount(words.codes, minlength=len(words.vocabulary)))
+    sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+    of_word = sizes[words.codes]
+    stops = np.concatenate([[0], np.cumsum(of_word)])
+    first = (np.cumsum(sizes) - sizes)[words.codes]
+    flat = np.frombuffer(b"".join(packed), "<u4")[np.arange(stops[-1]) + np.repeat(first - stops[:-1], of_word)]
+    ends = stops[words.bounds]
     ids = np.insert(flat, ends[1:], end_id)
     blocks, starts = pack(ids)
     row = [int(some.column("part")[0].as_py()), number, some.column("doc_id").to_numpy().astype("<i8").tobytes(), (np.diff(ends) + 1).astype("<i8").tobytes(), blocks, starts.tobytes()]
@@ -171,7 +181,8 @@ def _slice_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
             counts = np.frombuffer(row["counts"], "<i8")
             ids = unpack(row["blocks"], np.frombuffer(row["block_starts"], "<u8")).astype("<u4").tobytes()
             ends = np.cumsum(counts)

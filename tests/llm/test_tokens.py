@@ -5,10 +5,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from eventlens.llm import bpe, chat, jobs, token_files
+from eventlens.llm.words import text_slices
 
 ODD = [None, "", " \n", "don't STOP !'s", "<|endoftext|>x<|startoftext|>", "É é\xa0x ﬁ ß İ", "a\x1cb \x85c \x00", "中文字 123 😀😀", "́ x", "ΑΣ", "hello" * 3000]
 
@@ -46,6 +48,19 @@ def test_token_files_hold_all_ids_in_order(spark, texts, library, scratch_dir):
         start += len(ids)
 
 
+def test_words_that_occur_once_are_not_remembered(library):
+    encoder = token_files._Encoder(jobs.read_tokenizer(jobs.WORD_VOCABULARY))
+    words = ["onerous", "the", "<|endoftext|>x", "\xa0"]
+    found = encoder.ids(words, np.array([1, 2, 1, 3]))
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [library.encode(w, add_special_tokens=False).ids for w in words]
+    assert set(encoder.known) == {"the", "\xa0"} and encoder.ids(words, np.ones(4)) == found
+
+
+def test_slices_of_text_stay_small():
+    texts = pa.record_batch([pa.array(["x" * (1 << 20)] * 9 + [None, "y" * (5 << 20)])], ["text"])
+    assert [part.num_rows for part in text_slices(texts)] == [4, 4, 2, 1]
+
+
 @pytest.mark.parametrize("high", [1, 2, 300, 2**32])
 @pytest.mark.parametrize("size", [0, 1, 8192, 20_001])
 def test_packed_blocks_unpack(high, size):
